@@ -12,31 +12,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, preceded by its separating comma (a comma is put in front of the
-# line so every field has one). A quoted field must end at a comma or at the
-# end of the line; anything else is taken as raw text up to the next comma.
-# Possessive quantifiers keep long free-text fields from backtracking.
-FIELD_PATTERN = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
-QUOTED_PATTERN = r'^,"[^"]*+(?:""[^"]*+)*+"$'
+# One field after its separating comma (a comma is put in front of the line
+# so every field has one); group 1 is the field as written. A quoted field
+# must end at a comma or at the end of the line; anything else is raw text up
+# to the next comma. Possessive quantifiers keep long free-text fields from
+# backtracking.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def csv_fields(text: Column | str) -> Column:
-    """Array of the line's field values; empty fields, quoted or not, are null."""
+    """Array of the line's fields as written (quotes not yet removed).
+
+    Lines without any quote are split on commas directly; only lines with a
+    quote go through the quote-aware expression. Use :func:`csv_value` on a
+    field to get its value.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    pieces = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 0)
-    return F.transform(pieces, _field_value)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    return F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
 
 
-def _field_value(piece: Column) -> Column:
-    """Value of one matched piece: drop the comma, then the enclosing quotes."""
-    quoted = piece.rlike(QUOTED_PATTERN)
-    inner = F.substring(piece, F.lit(3), F.length(piece) - F.lit(3))
-    value = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        F.substring(piece, F.lit(2), F.length(piece))
-    )
+def csv_value(field: Column) -> Column:
+    """Value of one field: enclosing quotes removed, ``""`` read as one quote; empty is null."""
+    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
+    value = F.when(
+        field.startswith('"') & field.rlike(QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))
+    ).otherwise(field)
     return F.nullif(value, F.lit(""))
 
 
+def csv_field(fields: Column, position: Column) -> Column:
+    """Value of the field at a 1-based position, null when absent or empty."""
+    return csv_value(F.try_element_at(fields, position))
+
+
 def header_names(header: Column | str) -> Column:
     """Header line split on commas; headers are never quoted, names are kept as written."""
     header = F.col(header) if isinstance(header, str) else header

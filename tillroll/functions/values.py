@@ -34,36 +34,44 @@ def parse_invoice_time(raw: Column | str) -> Column:
 
     A bare date means midnight; a ``Z`` or an offset is converted to UTC; a
     time without zone is taken as UTC. Impossible dates and times give null.
+    The text is validated by one regular expression per form; the fields are
+    then read at their fixed positions, which keeps the expression cheap.
     """
     raw = _col(raw)
     iso = raw.rlike(ISO_TIME)
-    us = raw.rlike(US_TIME)
-
-    def part(iso_group: int, us_group: int | None) -> Column:
-        iso_val = F.regexp_extract(raw, ISO_TIME, iso_group)
-        if us_group is None:
-            return F.when(iso, iso_val)
-        return F.when(iso, iso_val).when(us, F.regexp_extract(raw, US_TIME, us_group))
-
-    year = part(1, 3).cast("int")
-    month = part(2, 1).cast("int")
-    day = part(3, 2).cast("int")
-    hour = F.coalesce(F.nullif(part(4, 4), F.lit("")), F.lit("0")).cast("int")
-    minute = F.coalesce(F.nullif(part(5, 5), F.lit("")), F.lit("0")).cast("int")
-    second = F.coalesce(F.nullif(part(6, 6), F.lit("")), F.lit("0")).cast("int")
-    micros = F.rpad(F.coalesce(part(7, None), F.lit("")), 6, "0").cast("int")
-    zone = F.coalesce(part(8, None), F.lit(""))
-
-    seconds = F.format_string("%d.%06d", second, micros).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-
-    offset_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    us = ~iso & raw.rlike(US_TIME)
+    n = F.length(raw)
+
+    def at(pos: int, length: int) -> Column:
+        return F.substring(raw, pos, length).cast("int")
+
+    year = F.when(iso, at(1, 4)).when(us, at(7, 4))
+    month = F.when(iso, at(6, 2)).when(us, at(1, 2))
+    day = F.when(iso, at(9, 2)).when(us, at(4, 2))
+    # Both forms put the clock, when present, at the same place: HH:MM:SS from 12.
+    has_clock = n > 10
+    hour = F.when(has_clock, at(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_clock, at(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_clock, at(18, 2)).otherwise(F.lit(0))
+
+    # After the seconds (position 20) an ISO time may carry .fraction and a zone.
+    zulu = iso & raw.endswith("Z")
+    offset_sign = F.substring(raw, n - 5, F.lit(1))
+    has_offset = iso & (n >= 25) & offset_sign.isin("+", "-")
+    zone_len = F.when(zulu, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    has_fraction = iso & (F.substring(raw, 20, 1) == ".")
+    fraction = F.when(has_fraction, F.substring(raw, F.lit(21), n - F.lit(20) - zone_len)).otherwise(F.lit(""))
+    micros = F.rpad(fraction, 6, "0").cast("bigint")
     offset_minutes = F.when(
-        F.length(zone) == 6,
-        offset_sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
+        has_offset,
+        F.when(offset_sign == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(raw, n - 4, F.lit(2)).cast("int") * 60 + F.substring(raw, n - 1, F.lit(2)).cast("int")),
     ).otherwise(F.lit(0))
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
+
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    shift = micros - offset_minutes.cast("bigint") * F.lit(60_000_000)
+    utc = F.timestamp_add("MICROSECOND", shift, local)
     return F.when((iso | us) & in_range, utc).cast("timestamp_ntz")
 
 

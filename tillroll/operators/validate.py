@@ -25,14 +25,21 @@ from tillroll.schema import REASONS
 
 
 def typed_rows(scan: DataFrame) -> DataFrame:
-    """Add ``ts``, ``amount_status``, ``amount_value``, ``venue_ok``, ``invoice_ok`` and ``reason``."""
-    typed = (
-        scan.withColumn("ts", parse_invoice_time("datetime_created"))
-        .withColumn("amount_status", amount_status("amount", F.col("has_money_column")))
-        .withColumn("amount_value", amount_decimal("amount").cast("double"))
-        .withColumn("venue_ok", venue_ok("venue_id"))
-        .withColumn("invoice_ok", invoice_ok("invoice_id"))
+    """Add ``ts``, ``amount_status``, ``amount_value``, ``venue_ok``, ``invoice_ok`` and ``reason``.
+
+    The typed values come out of a one-row generator (``inline``). A filter
+    on them, such as "valid rows only", then stays above the generator, so
+    each line is parsed once instead of the parse being copied into the
+    filter and into the join condition with the file layouts.
+    """
+    typed_values = F.struct(
+        parse_invoice_time("datetime_created").alias("ts"),
+        amount_status("amount", F.col("has_money_column")).alias("amount_status"),
+        amount_decimal("amount").cast("double").alias("amount_value"),
+        venue_ok("venue_id").alias("venue_ok"),
+        invoice_ok("invoice_id").alias("invoice_ok"),
     )
+    typed = scan.select("*", F.inline(F.array(typed_values)))
     malformed, timestamp, amount, venue, invoice = REASONS
     reason = (
         F.when(~F.col("well_formed"), F.lit(malformed))

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import csv_fields, field_position, header_names
+from tillroll.functions.csv_text import csv_field, csv_fields, csv_value, field_position, header_names
 from tillroll.functions.values import DECIMAL_NUMBER, INTEGER_NUMBER, parse_invoice_time
 from tillroll.schema import INVOICE_FIELD, MISSING_TOKENS, MONEY_FIELDS, TIME_FIELD, VENUE_FIELD
 from tillroll.sources.landing import LandingArea
+from tillroll.sources.tables import spread_for_cpu
 
 INVOICE_TEXT_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount"]
 
@@ -68,9 +69,9 @@ def file_headers(area: LandingArea) -> DataFrame:
 def data_lines(area: LandingArea, layouts: DataFrame) -> DataFrame:
     """Non-empty lines after the header, joined to their file's layout, fields split."""
     fields = csv_fields("text")
+    lines = spread_for_cpu(area.lines.where((F.col("line_no") > 1) & (F.col("text") != "")))
     return (
-        area.lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
-        .join(area.per_file(layouts), "file_id")
+        lines.join(area.per_file(layouts), "file_id")
         .withColumn("fields", fields)
         .withColumn("n_fields", F.size("fields").cast("int"))
         .withColumn("well_formed", F.col("n_fields") == F.col("n_columns"))
@@ -78,7 +79,7 @@ def data_lines(area: LandingArea, layouts: DataFrame) -> DataFrame:
 
 
 def _pick(position: str) -> F.Column:
-    return F.when(F.col("well_formed"), F.try_element_at(F.col("fields"), F.col(position)))
+    return F.when(F.col("well_formed"), csv_field(F.col("fields"), F.col(position)))
 
 
 def csv_scan(area: LandingArea, files: DataFrame | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def union_by_name(area: LandingArea, columns: list[str] | None = None) -> DataFr
         "file_id",
         "line_no",
         *[
-            F.try_element_at(F.col("fields"), F.nullif(F.array_position("names", F.lit(c)).cast("int"), F.lit(0))).alias(c)
+            csv_field(F.col("fields"), F.nullif(F.array_position("names", F.lit(c)).cast("int"), F.lit(0))).alias(c)
             for c in columns
         ],
     )
@@ -145,7 +146,7 @@ def union_by_position(area: LandingArea, width: int = 4) -> DataFrame:
     layouts = file_layouts(area).where(F.col("n_columns") == width)
     lines = data_lines(area, layouts).where("well_formed")
     return lines.select(
-        "file_id", "line_no", *[F.col("fields")[i].alias(f"c{i + 1}") for i in range(width)]
+        "file_id", "line_no", *[csv_value(F.col("fields")[i]).alias(f"c{i + 1}") for i in range(width)]
     )
 
 
@@ -179,7 +180,8 @@ def csv_infer_schema(area: LandingArea) -> DataFrame:
     values = (
         data_lines(area, layouts)
         .where("well_formed")
-        .select("file_id", F.posexplode("fields").alias("pos", "value"))
+        .select("file_id", F.posexplode("fields").alias("pos", "field"))
+        .select("file_id", "pos", csv_value(F.col("field")).alias("value"))
         .where(F.col("value").isNotNull() & ~F.col("value").isin(*MISSING_TOKENS))
     )
     v = F.col("value")

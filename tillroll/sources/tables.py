@@ -23,3 +23,16 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``df`` when its proven row bound is small enough, else leave it to a shuffle."""
     return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all cores when its scan yields fewer splits.
+
+    A small table stored as one row group arrives as a single partition; the
+    per-line parsing that follows would then run in one task. On a large
+    input the scan already has many splits and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
