@@ -191,16 +191,17 @@ def strict_batch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_check(area: LandingArea) -> DataFrame:
     """One row: pending files, their data lines, rejected lines and ok / fail."""
-    typed = pending_typed(area)
-    lines = typed.agg(
+    per_file = pending_typed(area).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    files = area.pending.agg(F.count(F.lit(1)).alias("files"))
-    return files.crossJoin(lines).select(
-        "files",
-        "data_lines",
-        "rejected",
+    totals = area.pending.select("file_id").join(per_file, "file_id", "left").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
+        F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
+    )
+    return totals.select(
+        "files", "data_lines", "rejected",
         F.when(F.col("rejected") > 0, "fail").otherwise("ok").alias("outcome"),
     )
 
@@ -208,14 +209,17 @@ def batch_check(area: LandingArea) -> DataFrame:
 def pending_batch_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pending batch's file count, staged row count and time bounds."""
     area = landing_area(spark, tables_dir)
-    staged = validate.staged_rows(pending_typed(area))
-    rows = staged.agg(
+    per_file = validate.staged_rows(pending_typed(area)).groupBy("path").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("datetime_created").alias("first_created"),
         F.max("datetime_created").alias("last_created"),
     )
-    files = area.pending.agg(F.count(F.lit(1)).alias("files"))
-    return files.crossJoin(rows).select("files", "rows", "first_created", "last_created")
+    return area.pending.select("path").join(per_file, "path", "left").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.min("first_created").alias("first_created"),
+        F.max("last_created").alias("last_created"),
+    )
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
