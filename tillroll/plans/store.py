@@ -2,7 +2,8 @@
 
 Four catalog tables live in one database whose folder is the store's root:
 
-* ``invoice_table``: detail rows, partitioned by ``day``;
+* ``invoice_table``: detail rows, partitioned by ``day``; ``path`` and
+  ``line_no`` trace a row back to its landing line (null for imported rows);
 * ``invoice_aggregated_data_table``: the daily rollup, partitioned by ``day``;
 * ``file_ledger``: files each committed batch consumed (one row per file identity);
 * ``quarantine``: rejected lines with their reason, partitioned by ``batch_id``.
@@ -38,7 +39,7 @@ QUARANTINE_COLUMNS = ["path", "line_no", "text", "reason", "batch_id"]
 _DDL = {
     DETAIL_TABLE: (
         "venue_id STRING, invoice_id STRING, datetime_created TIMESTAMP_NTZ, amount DOUBLE, "
-        "batch_id STRING, day DATE",
+        "batch_id STRING, path STRING, line_no INT, day DATE",
         "day",
     ),
     ROLLUP_TABLE: ("venue_id STRING, datetime_created TIMESTAMP_NTZ, amount DOUBLE, day DATE", "day"),
@@ -102,13 +103,13 @@ class InvoiceStore:
 
     def seed_detail(self, rows: DataFrame) -> None:
         """Load an existing detail table (e.g. from an older loader) as the starting content."""
-        self._insert(rows.withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=True)
+        self._insert(_with_lineage(rows).withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=True)
 
     def append_detail(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append rows by column name, without de-duplication (not replay-safe)."""
         if batch_id is not None:
             rows = rows.withColumn("batch_id", F.lit(batch_id))
-        self._insert(rows.withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=False)
+        self._insert(_with_lineage(rows).withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=False)
 
     def replace_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Write a batch's detail rows so that a rerun of the batch changes nothing.
@@ -117,8 +118,9 @@ class InvoiceStore:
         as their other batches' rows plus this batch's rows. Returns the
         touched days (metadata, one row per day).
         """
-        staged = rows.select(
-            "venue_id", "invoice_id", "datetime_created", "amount", F.lit(batch_id).alias("batch_id")
+        staged = _with_lineage(rows).select(
+            "venue_id", "invoice_id", "datetime_created", "amount", F.lit(batch_id).alias("batch_id"),
+            "path", "line_no",
         ).withColumn("day", day_of("datetime_created"))
         current = self.detail()
         earlier = current.where(F.col("batch_id") == batch_id).select("day").distinct()
@@ -223,5 +225,13 @@ class InvoiceStore:
         self._insert(rejects.withColumn("batch_id", F.lit(batch_id)), QUARANTINE_TABLE, overwrite=True)
 
 
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    """Rows with the source ``path`` and ``line_no`` columns, null when unknown."""
+    for name, kind in (("path", "string"), ("line_no", "int")):
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast(kind))
+    return rows
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")

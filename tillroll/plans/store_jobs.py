@@ -199,3 +199,43 @@ def backout_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         days = store.delete_batch(target.batch_id)
         store.replace_rollup_days(days)
     return store.rollup().select(*ROLLUP_COLUMNS)
+
+
+def _embedded_database_url() -> str:
+    """An in-process database for this job only (no server, no port)."""
+    return f"jdbc:derby:memory:tillroll_{uuid.uuid4().hex[:12]};create=true"
+
+
+def jdbc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily rollup appended twice to an external database table, read back."""
+    from tillroll.operators.rollup import daily_venue_totals
+    from tillroll.sources import jdbc
+
+    url = _embedded_database_url()
+    totals = daily_venue_totals(read_table(spark, tables_dir, "invoice_detail")).checkpoint(eager=True)
+    for _ in range(2):
+        jdbc.jdbc_append(totals, url, "DAILY_ROLLUP")
+    return jdbc.jdbc_read(spark, url, "DAILY_ROLLUP").select(*ROLLUP_COLUMNS)
+
+
+def jdbc_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollup rows of March 2025, selected inside the database and read in parallel."""
+    from tillroll.operators.rollup import daily_venue_totals
+    from tillroll.sources import jdbc
+
+    url = _embedded_database_url()
+    totals = daily_venue_totals(read_table(spark, tables_dir, "invoice_detail"))
+    jdbc.jdbc_append(totals, url, "DAILY_ROLLUP")
+    # The read is split on the invoice day, a DATE the query exposes for it.
+    march = (
+        '(SELECT r.*, DATE(r."datetime_created") AS "day" FROM DAILY_ROLLUP r '
+        'WHERE r."datetime_created" >= TIMESTAMP(\'2025-03-01 00:00:00\') '
+        'AND r."datetime_created" < TIMESTAMP(\'2025-04-01 00:00:00\')) march'
+    )
+    return jdbc.jdbc_read(
+        spark, url, march,
+        partition_column='"day"',
+        lower_bound="2025-03-01",
+        upper_bound="2025-04-01",
+        num_partitions=4,
+    ).select(*ROLLUP_COLUMNS)

@@ -22,6 +22,20 @@ from tillroll.sources.tables import spread_for_cpu
 INVOICE_TEXT_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount"]
 
 
+def header_layout(header: F.Column) -> list[F.Column]:
+    """Layout columns of a header line: names, field count and invoice field positions."""
+    names = header_names(header)
+    return [
+        header.alias("header"),
+        names.alias("names"),
+        F.size(names).cast("int").alias("n_columns"),
+        field_position(names, VENUE_FIELD).alias("venue_pos"),
+        field_position(names, INVOICE_FIELD).alias("invoice_pos"),
+        field_position(names, TIME_FIELD).alias("time_pos"),
+        F.coalesce(*[field_position(names, n) for n in MONEY_FIELDS]).alias("amount_pos"),
+    ]
+
+
 def file_layouts(area: LandingArea, files: DataFrame | None = None) -> DataFrame:
     """Header of each eligible file that has a line 1, mapped onto the invoice fields.
 
@@ -30,24 +44,10 @@ def file_layouts(area: LandingArea, files: DataFrame | None = None) -> DataFrame
     before ``amount``), null when the header lacks the field.
     """
     files = area.manifest if files is None else files
-    names = header_names("text")
-    positions = {
-        "venue_pos": field_position(names, VENUE_FIELD),
-        "invoice_pos": field_position(names, INVOICE_FIELD),
-        "time_pos": field_position(names, TIME_FIELD),
-        "amount_pos": F.coalesce(*[field_position(names, n) for n in MONEY_FIELDS]),
-    }
     return (
         area.lines.where(F.col("line_no") == 1)
         .join(area.per_file(files.select("file_id", "path")), "file_id")
-        .select(
-            "file_id",
-            "path",
-            F.col("text").alias("header"),
-            names.alias("names"),
-            F.size(names).cast("int").alias("n_columns"),
-            *[expr.alias(name) for name, expr in positions.items()],
-        )
+        .select("file_id", "path", *header_layout(F.col("text")))
     )
 
 
@@ -68,16 +68,36 @@ def file_headers(area: LandingArea) -> DataFrame:
 
 def data_lines(area: LandingArea, layouts: DataFrame) -> DataFrame:
     """Non-empty lines after the header, joined to their file's layout, fields split."""
-    fields = csv_fields("text")
     lines = spread_for_cpu(area.lines.where((F.col("line_no") > 1) & (F.col("text") != "")))
+    return split_fields(lines.join(area.per_file(layouts), "file_id"))
+
+
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, ``n_fields`` and ``well_formed`` to lines that carry their layout."""
     return (
-        lines.join(area.per_file(layouts), "file_id")
-        .withColumn("fields", fields)
+        lines.withColumn("fields", csv_fields("text"))
         .withColumn("n_fields", F.size("fields").cast("int"))
         .withColumn("well_formed", F.col("n_fields") == F.col("n_columns"))
     )
 
 
+def file_content_lines(files: DataFrame) -> DataFrame:
+    """Data lines of whole files given with their text (``file_id, path, content``).
+
+    The header is taken from the same row as the lines, so no join is needed:
+    this works on a stream of arriving files as well as on a static frame.
+    """
+    body = F.regexp_replace(F.col("content"), r"\n$", "")
+    header = F.substring_index(body, "\n", 1)
+    with_layout = files.where(F.length("content") > 0).select(
+        "file_id", "path", *header_layout(header), F.posexplode(F.split(body, "\n", -1)).alias("pos", "text")
+    )
+    lines = with_layout.select(
+        "*", (F.col("pos") + 1).cast("int").alias("line_no")
+    ).where((F.col("line_no") > 1) & (F.col("text") != ""))
+    return split_fields(lines.drop("pos"))
+
+
 def _pick(position: str) -> F.Column:
     return F.when(F.col("well_formed"), csv_field(F.col("fields"), F.col(position)))
 
