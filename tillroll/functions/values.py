@@ -122,6 +122,11 @@ def invoice_ok(invoice_id: Column | str) -> Column:
     return v.isNull() | (F.char_length(v) <= INVOICE_ID_MAX)
 
 
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal, independent of the process and session time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of(ts: Column | str) -> Column:
     """Calendar date of a zone-free timestamp."""
     return F.to_date(_col(ts))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.functions.values import day_of
+from tillroll.functions.values import day_of, ntz_literal
 
 DETAIL_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount", "batch_id"]
 
@@ -36,7 +36,7 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 def _micros(ts: Column) -> Column:
     """Microseconds since 1970 of a zone-free timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), ts)
 
 
 def time_range(detail: DataFrame, lo: dt.datetime, hi: dt.datetime, column: str = "datetime_created") -> DataFrame:
@@ -46,7 +46,7 @@ def time_range(detail: DataFrame, lo: dt.datetime, hi: dt.datetime, column: str
     partitions are pruned, not just row groups.
     """
     ts = F.col(column)
-    cond = ts.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
+    cond = ts.between(ntz_literal(lo), ntz_literal(hi))
     if "day" in detail.columns:
         cond = cond & F.col("day").between(F.lit(lo.date()), F.lit(hi.date()))
     return detail.where(cond)

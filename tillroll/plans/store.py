@@ -23,7 +23,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.values import day_of
+from tillroll.functions.values import day_of, ntz_literal
 from tillroll.operators.rollup import daily_venue_totals
 
 DETAIL_TABLE = "invoice_table"
@@ -174,10 +174,15 @@ class InvoiceStore:
             if d is not None:
                 self._clear_partition(table, f"day = DATE'{d.isoformat()}'")
 
-    def rebuild_rollup(self) -> None:
-        """Recompute the whole rollup from the detail table."""
-        totals = daily_venue_totals(self.detail()).withColumn("day", F.to_date("datetime_created"))
-        self._insert(totals.checkpoint(eager=True), ROLLUP_TABLE, overwrite=True)
+    def rebuild_rollup(self, detail: DataFrame | None = None) -> None:
+        """Recompute the whole rollup, from the stored detail table or from ``detail``.
+
+        The rollup is written from a different table than it reads, so the
+        aggregate streams straight into the write.
+        """
+        source = self.detail() if detail is None else detail
+        totals = daily_venue_totals(source).withColumn("day", F.to_date("datetime_created"))
+        self._insert(totals, ROLLUP_TABLE, overwrite=True)
 
     def replace_rollup_days(self, days: list) -> None:
         """Recompute the rollup of the given days from the full detail content.
@@ -189,8 +194,8 @@ class InvoiceStore:
         if not days:
             return
         detail = self.detail().where(F.col("day").isin(days))
-        totals = daily_venue_totals(detail).withColumn("day", F.to_date("datetime_created")).checkpoint(eager=True)
-        present = {r.day for r in totals.select("day").distinct().collect()}
+        totals = daily_venue_totals(detail).withColumn("day", F.to_date("datetime_created"))
+        present = {r.day for r in detail.select("day").distinct().collect()}
         self._insert(totals, ROLLUP_TABLE, overwrite=True)
         self._clear_days(ROLLUP_TABLE, [d for d in days if d not in present])
 
@@ -202,7 +207,7 @@ class InvoiceStore:
         """Commit consumed files to the ledger; identities already recorded are not added again."""
         rows = files.select(
             "path", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
-            F.lit(processed_at).cast("timestamp_ntz").alias("processed_at"),
+            ntz_literal(processed_at).alias("processed_at"),
             F.lit(batch_id).alias("batch_id"),
         ).dropDuplicates(["path", "size_bytes", "modified_at"])
         known = self.ledger().select("path", "size_bytes", "modified_at")

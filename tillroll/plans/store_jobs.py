@@ -58,11 +58,12 @@ def open_store(spark: SparkSession, tables_dir: str, purpose: str, *, ledger: bo
     """A fresh store holding the stored detail table, ledger and rollup as starting state."""
     root = new_work_area(spark, purpose)
     store = InvoiceStore(spark, f"tillroll_{uuid.uuid4().hex[:12]}", root).create_tables()
-    store.seed_detail(read_table(spark, tables_dir, "invoice_detail"))
+    detail = read_table(spark, tables_dir, "invoice_detail")
+    store.seed_detail(detail)
     if ledger:
         store.seed_ledger(read_table(spark, tables_dir, "file_ledger"))
     if rollup:
-        store.rebuild_rollup()
+        store.rebuild_rollup(detail)
     return store
 
 
