@@ -240,3 +240,38 @@ def jdbc_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         upper_bound="2025-04-01",
         num_partitions=4,
     ).select(*ROLLUP_COLUMNS)
+
+
+def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the store's tables, load the stored detail table and ledger, and list them.
+
+    One row per table: its name, partition column and row count after loading.
+    """
+    store = open_store(spark, tables_dir, "create")
+    counts = [
+        (name, partition, store.spark.table(store.name(name)).count())
+        for name, partition in (
+            ("invoice_table", "day"),
+            ("invoice_aggregated_data_table", "day"),
+            ("file_ledger", None),
+            ("quarantine", "batch_id"),
+        )
+    ]
+    return spark.createDataFrame(counts, "table_name string, partitioned_by string, rows bigint")
+
+
+def consume_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files recorded by a run over the pending files; a second run records none.
+
+    Returns the ledger rows the first run added (one per consumed file
+    identity); the second run over the same listing finds nothing pending.
+    """
+    store = open_store(spark, tables_dir, "consume", rollup=False)
+    files, lines = _landing(spark, tables_dir)
+    first = batch.run_pending(store, files, lines, on_error=batch.QUARANTINE, refresh_rollup=False)
+    second = batch.run_pending(store, files, lines, on_error=batch.QUARANTINE, refresh_rollup=False)
+    if second.batch_id is not None:
+        raise RuntimeError("files were consumed twice")
+    if first.batch_id is None:
+        return store.ledger().where(F.lit(False)).select("path", "size_bytes", "modified_at", "batch_id")
+    return store.ledger().where(F.col("batch_id") == first.batch_id).select("path", "size_bytes", "modified_at", "batch_id")
