@@ -101,10 +101,15 @@ def run_batch(
     on_error: str = FAIL,
     use_ledger: bool = True,
     refresh_rollup: bool = True,
+    parsed: DataFrame | None = None,
     processed_at: dt.datetime | None = None,
     stop_after: str | None = None,
 ) -> BatchResult:
-    """Run one batch over ``files`` (default: the pending files of ``area``)."""
+    """Run one batch over ``files`` (default: the pending files of ``area``).
+
+    ``parsed`` may hold lines already typed by :func:`parse_batch` for a
+    larger set of files; the batch then takes its own files' lines from it.
+    """
     spark = store.spark
     if files is None:
         files = area.pending
@@ -113,7 +118,10 @@ def run_batch(
         return BatchResult(batch_id=None)
     batch_id = batch_id_for(file_rows)
     batch_files = spark.createDataFrame(file_rows, "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz")
-    typed = parse_batch(area, batch_files)
+    if parsed is None:
+        typed = parse_batch(area, batch_files)
+    else:
+        typed = parsed.join(F.broadcast(batch_files.select("file_id")), "file_id", "left_semi")
 
     if on_error == FAIL:
         reasons = reject_report(typed)
@@ -170,22 +178,25 @@ def run_backlog(
 ) -> list[BatchResult]:
     """Catch up on a backlog: one batch per pending file, oldest first (ties by path).
 
+    The backlog's lines are parsed once; each batch then stages its own file.
     ``retry`` names the position (0-based) of a batch that is run a second
-    time right after it committed, as a retried task would; the rerun finds
-    its files in the ledger and changes nothing.
+    time right after it committed, as a retried task would: same batch id,
+    same partitions rewritten, nothing written twice.
     """
     area = LandingArea(files=files, lines=lines, ledger=store.ledger())
     backlog = area.pending.select("file_id", "path", "size_bytes", "modified_at").orderBy("modified_at", "path").collect()
+    schema = "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz"
+    if not backlog:
+        return []
+    parsed = parse_batch(area, store.spark.createDataFrame(backlog, schema))
     results = []
     for i, row in enumerate(backlog):
-        one = store.spark.createDataFrame([row], "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz")
+        one = store.spark.createDataFrame([row], schema)
         area = LandingArea(files=files, lines=lines, ledger=store.ledger())
         pending = area.pending.join(one.select("file_id"), "file_id", "left_semi")
-        results.append(run_batch(store, area, files=pending, **options))
+        results.append(run_batch(store, area, files=pending, parsed=parsed, **options))
         if retry == i:
-            # The retry re-reads the same file, as a task retried after its
-            # commit was lost would: same batch id, same partitions rewritten.
-            results.append(run_batch(store, area, files=one, **options))
+            results.append(run_batch(store, area, files=one, parsed=parsed, **options))
     return results
 
 

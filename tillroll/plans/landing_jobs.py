@@ -65,6 +65,27 @@ SELECT file_id, path,
 FROM landing_files
 """
 
+# Per team folder: listed, eligible, ignored, pending, empty and header-only files, bytes.
+TEAM_DELIVERY_REPORT_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_extract(path, '^/landing/([^/]+)/', 1) AS team,
+         regexp_full_match(path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$') AS elig
+  FROM landing_files),
+n AS (SELECT file_id, COUNT(*) AS n FROM landing_lines GROUP BY 1),
+led AS (SELECT DISTINCT path, size_bytes, modified_at FROM file_ledger)
+SELECT team, COUNT(*) AS files, COUNT(*) FILTER (WHERE elig) AS eligible,
+       COUNT(*) FILTER (WHERE NOT elig) AS ignored,
+       COUNT(*) FILTER (WHERE elig AND NOT EXISTS (
+           SELECT 1 FROM led WHERE led.path = f.path AND led.size_bytes = f.size_bytes
+                              AND led.modified_at = f.modified_at)) AS pending,
+       COUNT(*) FILTER (WHERE elig AND size_bytes = 0) AS zero_byte,
+       COUNT(*) FILTER (WHERE elig AND COALESCE(n.n, 0) = 1) AS header_only,
+       COALESCE(SUM(size_bytes) FILTER (WHERE elig), 0) AS eligible_bytes
+FROM f LEFT JOIN n USING (file_id)
+WHERE team <> ''
+GROUP BY team
+"""
+
 
 def landing_area(spark: SparkSession, tables_dir: str, with_ledger: bool = True) -> LandingArea:
     """The landing area and ledger stored as tables in ``tables_dir``."""

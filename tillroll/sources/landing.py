@@ -191,21 +191,25 @@ def archive_plan(area: LandingArea, pending: DataFrame | None = None) -> DataFra
 
 
 def team_delivery_report(area: LandingArea) -> DataFrame:
-    """Per team folder: files delivered, eligible, ignored, pending, empty, header-only, bytes."""
-    line_counts = (
-        area.lines.join(area.per_file(area.manifest.select("file_id")), "file_id", "left_semi")
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+    """Per team folder: files delivered, eligible, ignored, pending, empty, header-only, bytes.
+
+    A file holds exactly one line when its size is its first line's bytes plus
+    the newline, so only line 1 of each file is read, never the whole content.
+    """
+    first_lines = (
+        area.lines.where(F.col("line_no") == 1)
+        .join(area.per_file(area.manifest.select("file_id")), "file_id", "left_semi")
+        .select("file_id", (F.octet_length("text") + 1).alias("first_line_bytes"))
     )
     eligible = (
-        area.manifest.join(line_counts, "file_id", "left")
+        area.manifest.join(first_lines, "file_id", "left")
         .join(area.pending.select("file_id").withColumn("is_pending", F.lit(True)), "file_id", "left")
         .select(
             "file_id",
             F.lit(True).alias("is_eligible"),
             F.coalesce("is_pending", F.lit(False)).alias("is_pending"),
             (F.col("size_bytes") == 0).alias("zero_byte"),
-            (F.coalesce("n_lines", F.lit(0)) == 1).alias("header_only"),
+            F.coalesce(F.col("size_bytes") == F.col("first_line_bytes"), F.lit(False)).alias("header_only"),
             "size_bytes",
         )
     )
