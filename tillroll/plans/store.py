@@ -114,23 +114,27 @@ class InvoiceStore:
     def replace_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:
         """Write a batch's detail rows so that a rerun of the batch changes nothing.
 
-        The days the batch touches (now or in an earlier attempt) are rewritten
-        as their other batches' rows plus this batch's rows. Returns the
-        touched days (metadata, one row per day).
+        Normally the rows are appended. If an earlier attempt of the same
+        batch left rows behind (it failed before its ledger commit), the days
+        it touched are rewritten as their other batches' rows plus this
+        batch's rows. The check reads only the batch's day partitions and its
+        ``batch_id`` column. Returns the touched days (metadata, one row per day).
         """
         staged = _with_lineage(rows).select(
             "venue_id", "invoice_id", "datetime_created", "amount", F.lit(batch_id).alias("batch_id"),
             "path", "line_no",
-        ).withColumn("day", day_of("datetime_created"))
-        current = self.detail()
-        earlier = current.where(F.col("batch_id") == batch_id).select("day").distinct()
-        days = staged.select("day").distinct().unionByName(earlier).distinct()
-        day_list = [r.day for r in days.collect()]
+        ).withColumn("day", day_of("datetime_created")).checkpoint(eager=True)
+        day_list = [r.day for r in staged.select("day").distinct().collect()]
         if not day_list:
-            return days
-        kept = current.where(F.col("day").isin(day_list) & (F.col("batch_id") != batch_id))
-        content = kept.unionByName(staged).checkpoint(eager=True)
-        self._insert(content, DETAIL_TABLE, overwrite=True)
+            return self.spark.createDataFrame([], "day date")
+        current = self.detail()
+        leftover = current.where(F.col("day").isin(day_list) & (F.col("batch_id") == batch_id))
+        if leftover.limit(1).count() == 0:
+            self._insert(staged, DETAIL_TABLE, overwrite=False)
+        else:
+            kept = current.where(F.col("day").isin(day_list) & (F.col("batch_id") != batch_id))
+            content = kept.unionByName(staged).checkpoint(eager=True)
+            self._insert(content, DETAIL_TABLE, overwrite=True)
         return self.spark.createDataFrame([(d,) for d in day_list], "day date")
 
     def delete_detail(self, predicate: str) -> list:
