@@ -77,17 +77,23 @@ class InvoiceStore:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{layout}")
         return self
 
+    def _read(self, table: str) -> DataFrame:
+        # A write may come from another session (a streaming micro-batch runs
+        # in a clone), so drop any cached file listing before reading.
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.spark.table(self.name(table))
+
     def detail(self) -> DataFrame:
-        return self.spark.table(self.name(DETAIL_TABLE))
+        return self._read(DETAIL_TABLE)
 
     def rollup(self) -> DataFrame:
-        return self.spark.table(self.name(ROLLUP_TABLE))
+        return self._read(ROLLUP_TABLE)
 
     def ledger(self) -> DataFrame:
-        return self.spark.table(self.name(LEDGER_TABLE))
+        return self._read(LEDGER_TABLE)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.table(self.name(QUARANTINE_TABLE))
+        return self._read(QUARANTINE_TABLE)
 
     # -- writes ------------------------------------------------------------
 
