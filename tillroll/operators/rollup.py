@@ -85,11 +85,3 @@ def day_bucket(detail: DataFrame) -> DataFrame:
         .select("datetime_created", midnight("datetime_created").alias("day"), "rows")
     )
 
-
-def restrict_to_days(rollup: DataFrame, days: DataFrame) -> DataFrame:
-    """Rollup rows whose day is one of ``days`` (a frame with a ``day`` date column)."""
-    return rollup.join(
-        days.select(F.col("day").cast("timestamp_ntz").alias("datetime_created")).distinct(),
-        "datetime_created",
-        "left_semi",
-    )

@@ -33,8 +33,6 @@ QUARANTINE_TABLE = "quarantine"
 
 DETAIL_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount", "batch_id"]
 ROLLUP_COLUMNS = ["venue_id", "datetime_created", "amount"]
-LEDGER_COLUMNS = ["path", "size_bytes", "modified_at", "processed_at", "batch_id"]
-QUARANTINE_COLUMNS = ["path", "line_no", "text", "reason", "batch_id"]
 
 _DDL = {
     DETAIL_TABLE: (

@@ -22,6 +22,11 @@ from tillroll.plans.store import DETAIL_COLUMNS, ROLLUP_COLUMNS, InvoiceStore
 from tillroll.session import new_work_area
 from tillroll.sources.tables import read_table
 
+STAGED_SCHEMA = (
+    "path string, line_no int, venue_id string, invoice_id string, "
+    "datetime_created timestamp_ntz, amount double, day date"
+)
+
 # Rows removed by the delete jobs: one venue, and every refund.
 DELETE_PREDICATE = "venue_id = '000000042' OR amount < 0"
 
@@ -77,14 +82,10 @@ def stage_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = _landing(spark, tables_dir)
     result = batch.run_pending(store, files, lines, on_error=batch.QUARANTINE, refresh_rollup=False)
     if result.staged is None:
-        return spark.createDataFrame([], validate_staged_schema())
+        return spark.createDataFrame([], STAGED_SCHEMA)
     return result.staged
 
 
-def validate_staged_schema() -> str:
-    return "path string, line_no int, venue_id string, invoice_id string, datetime_created timestamp_ntz, amount double, day date"
-
-
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail table after appending the staged batch once, by column name."""
     store = open_store(spark, tables_dir, "append", rollup=False)

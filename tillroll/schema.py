@@ -29,56 +29,3 @@ MONEY_FIELDS = ("total", "amount")
 
 # Validation reasons, in the order they are tested: the first that applies wins.
 REASONS = ("malformed", "timestamp", "amount", "venue_id", "invoice_id")
-
-LANDING_FILES = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("size_bytes", T.LongType()),
-    T.StructField("modified_at", T.TimestampNTZType()),
-])
-
-LANDING_LINES = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("text", T.StringType()),
-])
-
-DETAIL = T.StructType([
-    T.StructField("venue_id", T.StringType()),
-    T.StructField("invoice_id", T.StringType()),
-    T.StructField("datetime_created", T.TimestampNTZType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("batch_id", T.StringType()),
-])
-
-ROLLUP = T.StructType([
-    T.StructField("venue_id", T.StringType()),
-    T.StructField("datetime_created", T.TimestampNTZType()),
-    T.StructField("amount", T.DoubleType()),
-])
-
-LEDGER = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("size_bytes", T.LongType()),
-    T.StructField("modified_at", T.TimestampNTZType()),
-    T.StructField("processed_at", T.TimestampNTZType()),
-])
-
-STAGED = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("venue_id", T.StringType()),
-    T.StructField("invoice_id", T.StringType()),
-    T.StructField("datetime_created", T.TimestampNTZType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("day", T.DateType()),
-])
-
-QUARANTINE = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])

@@ -16,10 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
-
-
 def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``df`` when its proven row bound is small enough, else leave it to a shuffle."""
     return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
