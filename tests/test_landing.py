@@ -58,3 +58,33 @@ def test_pending_redelivered_and_archive(spark):
     assert all(archived for p, (archived, _) in moves.items() if p != "/landing/t1/other.csv")
     (report,) = team_delivery_report(a).collect()
     assert (report.files, report.eligible, report.ignored, report.pending, report.header_only) == (4, 3, 1, 2, 1)
+
+
+def test_read_landing_folder(spark, scratch_dir):
+    import os
+
+    from tillroll.operators import validate
+    from tillroll.sources import csv_lines
+    from tillroll.sources.landing import read_landing_folder
+
+    # Made-up files on disk: one eligible delivery, one empty file, one decoy.
+    content = {
+        "t1/invoices_20250301.csv": "venue_id,invoice_id,datetime_created,total\n1,A,2025-03-01,\"1,5\"\n\n2,B,2025-03-01,2\n",
+        "t1/invoices_20250302.csv": "",
+        "t1/notes.txt": "venue_id\n9\n",
+    }
+    root = os.path.join(scratch_dir, "landing")
+    for name, text in content.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as out:
+            out.write(text)
+    a = read_landing_folder(spark, root)
+    listing = {r.path: r.size_bytes for r in a.files.collect()}
+    # File scans skip zero-byte files: the empty delivery is not listed.
+    assert listing == {"/landing/" + k: len(v.encode()) for k, v in content.items() if v}
+    assert sorted(r.path for r in a.manifest.collect()) == ["/landing/t1/invoices_20250301.csv"]
+    eligible_id = {r.path: r.file_id for r in a.files.collect()}["/landing/t1/invoices_20250301.csv"]
+    lines = sorted((r.line_no, r.text) for r in a.lines.where(f"file_id = {eligible_id}").collect())
+    assert [n for n, _ in lines] == [1, 2, 3, 4] and lines[2] == (3, "")
+    typed = validate.typed_rows(csv_lines.csv_scan(a))
+    assert {r.invoice_id: r.reason for r in typed.collect()} == {"A": "amount", "B": None}

@@ -97,10 +97,6 @@ class LandingArea:
         """Eligible files whose identity is already in the ledger."""
         return self.manifest.join(ledger_identities(self.listed_ledger), IDENTITY, "left_semi")
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
-        """Lines of the given eligible files, with their path."""
-        return self.lines.join(self.per_file(files.select("file_id", "path")), "file_id")
-
 
 def _empty_ledger(files: DataFrame) -> DataFrame:
     return files.sparkSession.createDataFrame(
@@ -239,6 +235,8 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> La
     Each file is read by the binary-file source and split into numbered lines
     on the executors. A landing file is one team's daily delivery, so a file
     is a bounded unit of work; lines keep the layout of ``landing_lines``.
+    Spark's file scans skip zero-byte files, so empty deliveries are not
+    listed; they hold no rows, and only file counts in reports miss them.
     """
     raw = (
         spark.read.format("binaryFile")
