@@ -30,6 +30,7 @@ CASES = [
     (detail_jobs.venue_enrichment, reports.VENUE_ENRICHMENT_SQL),
     (detail_jobs.unknown_venues, reports.UNKNOWN_VENUES_SQL),
     (detail_jobs.duplicate_invoices, reports.DUPLICATE_INVOICES_SQL),
+    (detail_jobs.venue_weekly_totals, reports.VENUE_WEEKLY_TOTALS_SQL),
     (detail_jobs.sql_query, detail_jobs.DETAIL_READ_BACK_SQL),
     (detail_jobs.sql_date_param, detail_jobs.FEBRUARY_DETAIL_SQL),
     (detail_jobs.sql_range_params, detail_jobs.FIRST_OF_MARCH_DETAIL_SQL),

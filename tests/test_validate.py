@@ -75,3 +75,18 @@ def test_strict_check_and_bounds(spark, sf001):
     assert check.outcome == ("fail" if check.rejected else "ok")
     lo, hi = staged.agg(F.min("datetime_created"), F.max("datetime_created")).first()
     assert (bounds.first_created, bounds.last_created) == (lo, hi)
+
+
+def test_reject_by_team_adds_up(spark, odd):
+    by_team = landing_jobs.reject_by_team(spark, odd)
+    summary = landing_jobs.reject_summary(spark, odd)
+    per_team = {
+        r.team: r.n for r in summary.groupBy("team").agg((F.sum("data_lines") - F.sum("valid")).alias("n")).collect()
+    }
+    got = {r.team: r.n for r in by_team.groupBy("team").agg(F.sum("lines").alias("n")).collect()}
+    assert got == {t: n for t, n in per_team.items() if n}
+    reasons = {(r.team, r.reason): r.lines for r in by_team.collect()}
+    rejects = landing_jobs.quarantine_rejects(spark, odd).groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in rejects} == {
+        reason: sum(n for (t, rr), n in reasons.items() if rr == reason) for (_, reason) in reasons
+    }

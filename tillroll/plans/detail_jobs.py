@@ -199,3 +199,8 @@ def sql_range_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     register_tables(spark, {"invoice_table": _detail(spark, tables_dir)})
     return run_sql(spark, RANGE_ROWS_SQL, previous_date="2025-03-01 00:00:00", current_date="2025-03-02 00:00:00")
+
+
+def venue_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-venue weekly totals for the teams' weekly report."""
+    return reports.venue_weekly_totals(_detail(spark, tables_dir))

@@ -296,3 +296,19 @@ def landing_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillroll.operators.rollup import daily_venue_totals
 
     return daily_venue_totals(conform_schema(spark, tables_dir))
+
+
+def reject_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per team folder and reason, with the number of files they come from.
+
+    Each team can be sent its own errors; the counts add up to the rejected
+    lines of all eligible files.
+    """
+    area = landing_area(spark, tables_dir, with_ledger=False)
+    rejects = validate.quarantine_rejects(validate.typed_rows(csv_lines.csv_scan(area)))
+    teams = area.per_file(area.manifest.select("file_id", "team"))
+    return (
+        rejects.join(teams, "file_id")
+        .groupBy("team", "reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_id").alias("files"))
+    )
