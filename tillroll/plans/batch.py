@@ -123,28 +123,34 @@ def run_batch(
     else:
         typed = parsed.join(F.broadcast(batch_files.select("file_id")), "file_id", "left_semi")
 
-    if on_error == FAIL:
-        reasons = reject_report(typed)
-        if reasons:
-            raise BatchRejected(batch_id, reasons)
+    # One pass over the batch: rejected lines, time bounds and touched days of
+    # the valid rows (the days are few, one entry per calendar day).
+    valid = F.col("reason").isNull()
+    summary = typed.agg(
+        F.count_if(~valid).alias("rejected"),
+        F.min(F.when(valid, F.col("ts"))).alias("lo"),
+        F.max(F.when(valid, F.col("ts"))).alias("hi"),
+        F.collect_set(F.when(valid, F.to_date("ts"))).alias("days"),
+    ).first()
+    if on_error == FAIL and summary.rejected:
+        raise BatchRejected(batch_id, reject_report(typed))
 
     def step_done(step: str) -> None:
         if stop_after == step:
             raise StopAfter(step)
 
-    rejects = typed.where(F.col("reason").isNotNull()).select("path", "line_no", "text", "reason")
-    store.write_quarantine(rejects, batch_id)
+    if summary.rejected:
+        rejects = typed.where(~valid).select("path", "line_no", "text", "reason")
+        store.write_quarantine(rejects, batch_id)
     step_done("quarantine")
 
     staged = validate.staged_rows(typed)
-    bounds_row = staged.agg(F.min("datetime_created").alias("lo"), F.max("datetime_created").alias("hi")).first()
-    bounds = (bounds_row.lo, bounds_row.hi)
+    bounds = (summary.lo, summary.hi)
+    days = sorted(d for d in summary.days if d is not None)
     if mode == REPLACE_DAYS:
-        days_df = store.replace_batch(staged, batch_id)
+        store.replace_batch(staged, batch_id, days)
     else:
         store.append_detail(staged, batch_id)
-        days_df = staged.select("day").distinct()
-    days = sorted(r.day for r in days_df.collect() if r.day is not None)
     step_done("detail")
 
     rollup_rows = None
@@ -191,10 +197,10 @@ def run_backlog(
     parsed = parse_batch(area, store.spark.createDataFrame(backlog, schema))
     results = []
     for i, row in enumerate(backlog):
+        # Each file was pending when the backlog was listed; this run is the
+        # only writer, so it is run as listed.
         one = store.spark.createDataFrame([row], schema)
-        area = LandingArea(files=files, lines=lines, ledger=store.ledger())
-        pending = area.pending.join(one.select("file_id"), "file_id", "left_semi")
-        results.append(run_batch(store, area, files=pending, parsed=parsed, **options))
+        results.append(run_batch(store, area, files=one, parsed=parsed, **options))
         if retry == i:
             results.append(run_batch(store, area, files=one, parsed=parsed, **options))
     return results

@@ -115,20 +115,24 @@ class InvoiceStore:
             rows = rows.withColumn("batch_id", F.lit(batch_id))
         self._insert(_with_lineage(rows).withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=False)
 
-    def replace_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:
+    def replace_batch(self, rows: DataFrame, batch_id: str, days: list | None = None) -> DataFrame:
         """Write a batch's detail rows so that a rerun of the batch changes nothing.
 
         Normally the rows are appended. If an earlier attempt of the same
         batch left rows behind (it failed before its ledger commit), the days
         it touched are rewritten as their other batches' rows plus this
         batch's rows. The check reads only the batch's day partitions and its
-        ``batch_id`` column. Returns the touched days (metadata, one row per day).
+        ``batch_id`` column. ``days`` may give the batch's days when the
+        caller already knows them. Returns the touched days (one row per day).
         """
         staged = _with_lineage(rows).select(
             "venue_id", "invoice_id", "datetime_created", "amount", F.lit(batch_id).alias("batch_id"),
             "path", "line_no",
-        ).withColumn("day", day_of("datetime_created")).checkpoint(eager=True)
-        day_list = [r.day for r in staged.select("day").distinct().collect()]
+        ).withColumn("day", day_of("datetime_created"))
+        if days is None:
+            day_list = [r.day for r in staged.select("day").distinct().collect()]
+        else:
+            day_list = list(days)
         if not day_list:
             return self.spark.createDataFrame([], "day date")
         current = self.detail()
@@ -219,7 +223,7 @@ class InvoiceStore:
             F.lit(batch_id).alias("batch_id"),
         ).dropDuplicates(["path", "size_bytes", "modified_at"])
         known = self.ledger().select("path", "size_bytes", "modified_at")
-        new = rows.join(known, ["path", "size_bytes", "modified_at"], "left_anti").checkpoint(eager=True)
+        new = rows.join(known, ["path", "size_bytes", "modified_at"], "left_anti")
         self._insert(new, LEDGER_TABLE, overwrite=False)
 
     def seed_ledger(self, ledger: DataFrame) -> None:
