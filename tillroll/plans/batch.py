@@ -206,7 +206,7 @@ def run_backlog(
     return results
 
 
-def run_reference_mode(store: InvoiceStore, files: DataFrame, lines: DataFrame) -> tuple[BatchResult, DataFrame]:
+def run_original_mode(store: InvoiceStore, files: DataFrame, lines: DataFrame) -> tuple[BatchResult, DataFrame]:
     """The original run: every eligible file, invalid rows quarantined, range rollup appended.
 
     No ledger is consulted or written; the returned plan says where each

@@ -212,7 +212,7 @@ class InvoiceStore:
         self._clear_days(ROLLUP_TABLE, [d for d in days if d not in present])
 
     def append_rollup(self, rows: DataFrame) -> None:
-        """Append rollup rows as they are (reference mode; not replay-safe)."""
+        """Append rollup rows as they are (range-append mode; not replay-safe)."""
         self._insert(rows.withColumn("day", F.to_date("datetime_created")), ROLLUP_TABLE, overwrite=False)
 
     def record_files(self, files: DataFrame, batch_id: str, processed_at) -> None:

@@ -104,7 +104,7 @@ def refresh_rollup_replace_days(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def refresh_rollup_append_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rollup rows the reference mode appends for the pending batch."""
+    """Rollup rows the range-append mode writes for the pending batch."""
     store = open_store(spark, tables_dir, "append-range")
     files, lines = _landing(spark, tables_dir)
     result = batch.run_pending(store, files, lines, on_error=batch.QUARANTINE, mode=batch.APPEND_RANGE)
@@ -159,11 +159,11 @@ def replay_backfill(spark: SparkSession, tables_dir: str, retry: int = 0) -> Dat
     return store.rollup().select(*ROLLUP_COLUMNS)
 
 
-def reference_mode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def original_mode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollup rows the original job appends when it reads every eligible file present."""
-    store = open_store(spark, tables_dir, "reference", ledger=False, rollup=False)
+    store = open_store(spark, tables_dir, "original", ledger=False, rollup=False)
     files, lines = _landing(spark, tables_dir)
-    result, _moves = batch.run_reference_mode(store, files, lines)
+    result, _moves = batch.run_original_mode(store, files, lines)
     if result.rollup_rows is None:
         return spark.createDataFrame([], "venue_id string, datetime_created timestamp_ntz, amount double")
     return result.rollup_rows
