@@ -102,3 +102,68 @@ def test_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1.00005,), (-1.00005,), (0.12345,), (1e-5,)], "a double")
     got = [float(r.m) for r in df.select(money("a").alias("m")).collect()]
     assert got == [1.0001, -1.0001, 0.1235, 0.0]
+
+
+ISO = r"(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?"
+US = r"(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?"
+MISSING = {"NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None"}
+
+
+def python_time(raw):
+    """Invoice time rules in plain Python, for comparison."""
+    import re
+
+    if raw is None:
+        return None
+    m = re.fullmatch(ISO, raw, flags=re.ASCII)
+    if m:
+        y, mo, d, h, mi, s, frac, zone = m.groups()
+    else:
+        m = re.fullmatch(US, raw, flags=re.ASCII)
+        if not m:
+            return None
+        mo, d, y, h, mi, s = m.groups()
+        frac = zone = None
+    try:
+        value = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(s or 0),
+                            int((frac or "").ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = -1 if zone[0] == "-" else 1
+        value -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return value
+
+
+def python_amount(raw):
+    """Money text rules in plain Python: (status, rounded value)."""
+    import decimal
+    import re
+
+    text = raw.strip() if raw is not None else None
+    if text is None or text == "" or text in MISSING:
+        return "missing", None
+    if not re.fullmatch(r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?", text, flags=re.ASCII):
+        return "invalid", None
+    try:
+        value = decimal.Decimal(text).quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+    except decimal.InvalidOperation:
+        return "invalid", None
+    if abs(value) >= 10**14:
+        return "invalid", None
+    return "ok", float(value)
+
+
+def test_time_and_amount_rules_on_all_landing_values(spark, data_root):
+    import os
+
+    from tillroll.plans import landing_jobs
+
+    for folder in ("odd", "sf0.01"):
+        tables = os.path.join(data_root, folder)
+        for r in landing_jobs.parse_timestamp(spark, tables).collect():
+            assert r.ts == python_time(r.raw), r.raw
+        for r in landing_jobs.cast_amount(spark, tables).collect():
+            if r.status == "missing" and r.raw is None:
+                continue
+            assert (r.status, r.amount) == python_amount(r.raw), r.raw
