@@ -90,3 +90,59 @@ def test_reject_by_team_adds_up(spark, odd):
     assert {r.reason: r["count"] for r in rejects} == {
         reason: sum(n for (t, rr), n in reasons.items() if rr == reason) for (_, reason) in reasons
     }
+
+
+def test_late_arrivals_and_touched_days_brute_force(spark, sf001):
+    import collections
+    import os
+
+    from helpers import duck
+
+    staged = landing_jobs.stage_rows(spark, sf001).collect()
+    pending = {r.path: r.file_id for r in landing_jobs.pending_files(spark, sf001).collect()}
+    per_file = collections.defaultdict(list)
+    for r in staged:
+        per_file[r.path].append(r.day)
+    for r in landing_jobs.late_arrivals(spark, sf001).collect():
+        days = per_file.get(r.path, [])
+        digits = os.path.basename(r.path)[len("invoices_"):-len(".csv")]
+        try:
+            file_date = dt.date(int(digits[:4]), int(digits[4:6]), int(digits[6:]))
+        except ValueError:
+            file_date = None
+        assert r.file_id == pending[r.path] and r.file_date == file_date and r.rows == len(days)
+        assert r.late_rows == (sum(d < file_date for d in days) if file_date else 0)
+        assert r.early_rows == (sum(d > file_date for d in days) if file_date else 0)
+        assert (r.oldest_day, r.newest_day) == ((min(days), max(days)) if days else (None, None))
+    history = dict(duck(sf001, "SELECT CAST(datetime_created AS DATE), COUNT(*) FROM invoice_detail "
+                               "WHERE datetime_created IS NOT NULL GROUP BY 1"))
+    batch_days = collections.Counter(r.day for r in staged)
+    got = {r.day: (r.batch_rows, r.history_rows) for r in landing_jobs.touched_days(spark, sf001).collect()}
+    assert got == {d: (n, history.get(d, 0)) for d, n in batch_days.items()}
+
+
+def test_union_by_name_brute_force(spark, odd):
+    import csv
+    import io
+
+    from tillroll.sources.landing import LandingArea
+    from tillroll.sources.tables import read_table
+
+    a = LandingArea(read_table(spark, odd, "landing_files"), read_table(spark, odd, "landing_lines"))
+    eligible = {r.file_id for r in a.manifest.collect()}
+    lines = sorted((r.file_id, r.line_no, r.text) for r in a.lines.collect() if r.file_id in eligible)
+    names, want = {}, {}
+    columns = ["venue_id", "invoice_id", "datetime_created", "total", "amount", "note"]
+    for fid, n, text in lines:
+        if n == 1:
+            names[fid] = text.split(",")
+            continue
+        if text == "":
+            continue
+        fields = next(csv.reader(io.StringIO(text)))
+        if len(fields) != len(names[fid]):
+            continue
+        row = dict(zip(names[fid], fields))
+        want[(fid, n)] = tuple((row.get(c) or None) for c in columns)
+    got = {(r.file_id, r.line_no): tuple(r)[2:] for r in landing_jobs.union_by_name(spark, odd).collect()}
+    assert got == want
