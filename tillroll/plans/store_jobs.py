@@ -203,6 +203,25 @@ def backout_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.rollup().select(*ROLLUP_COLUMNS)
 
 
+# The daily rollup appended twice to the external table, read back.
+JDBC_APPEND_SQL = """
+WITH t AS (
+  SELECT venue_id, CAST(CAST(datetime_created AS DATE) AS TIMESTAMP) AS datetime_created,
+         CAST(SUM(CAST(amount AS DECIMAL(38,4))) AS DOUBLE) AS amount
+  FROM invoice_detail WHERE datetime_created IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM t UNION ALL SELECT * FROM t
+"""
+
+# Rollup rows of March 2025 selected inside the external database.
+JDBC_QUERY_SQL = """
+SELECT venue_id, CAST(CAST(datetime_created AS DATE) AS TIMESTAMP) AS datetime_created,
+       CAST(SUM(CAST(amount AS DECIMAL(38,4))) AS DOUBLE) AS amount
+FROM invoice_detail
+WHERE datetime_created >= TIMESTAMP '2025-03-01' AND datetime_created < TIMESTAMP '2025-04-01'
+GROUP BY 1, 2
+"""
+
+
 def _embedded_database_url() -> str:
     """An in-process database for this job only (no server, no port)."""
     return f"jdbc:derby:memory:tillroll_{uuid.uuid4().hex[:12]};create=true"
