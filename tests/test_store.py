@@ -32,6 +32,20 @@ def _landing(spark, deliveries):
     return spark.createDataFrame(files, FILES), spark.createDataFrame(lines, LINES)
 
 
+def _assert_consistent(store):
+    """Partial sums and rollup agree with the detail rows they summarise."""
+    from tillroll.operators.rollup import daily_venue_totals
+    from tillroll.plans.store import day_parts
+
+    detail = store.detail()
+    fresh_parts = sorted(tuple(r) for r in day_parts(detail).collect())
+    stored_parts = sorted(tuple(r) for r in store.parts().select("venue_id", "datetime_created", "batch_id", "money", "day").collect())
+    assert stored_parts == fresh_parts
+    want = sorted((r.venue_id, r.datetime_created, r.amount) for r in daily_venue_totals(detail).collect())
+    got = sorted((r.venue_id, r.datetime_created, r.amount) for r in store.rollup().collect())
+    assert got == want
+
+
 def _rollup(store):
     return sorted((r.venue_id, r.datetime_created.date().isoformat(), r.amount) for r in store.rollup().collect())
 
@@ -47,6 +61,7 @@ def test_overlapping_batches_replace_days(spark):
     assert batch.run_pending(store, files, lines).batch_id is None
     assert _rollup(store) == [("v1", "2021-01-01", 35.0), ("v1", "2021-01-02", 7.0)]
     assert store.detail().count() == 4 and store.ledger().count() == 2
+    _assert_consistent(store)
 
 
 def test_overlapping_batches_append_range(spark):
@@ -72,6 +87,7 @@ def test_rerun_after_failure_converges(spark, step):
     assert _rollup(broken) == _rollup(clean)
     assert sorted(map(tuple, broken.detail().drop("batch_id").collect())) == sorted(map(tuple, clean.detail().drop("batch_id").collect()))
     assert broken.ledger().count() == clean.ledger().count() == 2
+    _assert_consistent(broken)
 
 
 def test_retried_batch_writes_nothing_twice(spark):
@@ -106,6 +122,7 @@ def test_delete_then_refresh_drops_empty_days(spark):
     assert _rollup(store) == [("v1", "2021-01-01", 30.0)]
     assert store.delete_detail("invoice_id = 'D' OR amount < 6") == []
     assert store.detail().where(F.col("day") == dt.date(2021, 1, 2)).count() == 0
+    _assert_consistent(store)
 
 
 def test_backout_batch(spark):
@@ -120,6 +137,7 @@ def test_backout_batch(spark):
     # The backed-out file is pending again and reloads to the same totals.
     batch.run_pending(store, files, lines)
     assert _rollup(store) == [("v1", "2021-01-01", 35.0), ("v1", "2021-01-02", 7.0)]
+    _assert_consistent(store)
 
 
 def test_jdbc_append_twice_and_query(spark):

@@ -1,10 +1,13 @@
 """The stored tables of the ingestion job and their idempotent writes.
 
-Four catalog tables live in one database whose folder is the store's root:
+Five catalog tables live in one database whose folder is the store's root:
 
 * ``invoice_table``: detail rows, partitioned by ``day``; ``path`` and
   ``line_no`` trace a row back to its landing line (null for imported rows);
 * ``invoice_aggregated_data_table``: the daily rollup, partitioned by ``day``;
+* ``invoice_day_parts``: exact partial sums per (venue, day, batch), partitioned
+  by ``day``. A refresh sums these instead of re-reading every detail row of
+  the touched days; they are written wherever detail rows are;
 * ``file_ledger``: files each committed batch consumed (one row per file identity);
 * ``quarantine``: rejected lines with their reason, partitioned by ``batch_id``.
 
@@ -23,11 +26,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.values import day_of, ntz_literal
+from tillroll.functions.values import day_of, midnight, money, ntz_literal
 from tillroll.operators.rollup import daily_venue_totals
 
 DETAIL_TABLE = "invoice_table"
 ROLLUP_TABLE = "invoice_aggregated_data_table"
+PARTS_TABLE = "invoice_day_parts"
 LEDGER_TABLE = "file_ledger"
 QUARANTINE_TABLE = "quarantine"
 
@@ -41,6 +45,10 @@ _DDL = {
         "day",
     ),
     ROLLUP_TABLE: ("venue_id STRING, datetime_created TIMESTAMP_NTZ, amount DOUBLE, day DATE", "day"),
+    PARTS_TABLE: (
+        "venue_id STRING, datetime_created TIMESTAMP_NTZ, batch_id STRING, money DECIMAL(38,4), day DATE",
+        "day",
+    ),
     LEDGER_TABLE: (
         "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ, batch_id STRING",
         None,
@@ -87,6 +95,9 @@ class InvoiceStore:
     def rollup(self) -> DataFrame:
         return self._read(ROLLUP_TABLE)
 
+    def parts(self) -> DataFrame:
+        return self._read(PARTS_TABLE)
+
     def ledger(self) -> DataFrame:
         return self._read(LEDGER_TABLE)
 
@@ -108,12 +119,14 @@ class InvoiceStore:
     def seed_detail(self, rows: DataFrame) -> None:
         """Load an existing detail table (e.g. from an older loader) as the starting content."""
         self._insert(_with_lineage(rows).withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=True)
+        self._insert(day_parts(rows), PARTS_TABLE, overwrite=True)
 
     def append_detail(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Append rows by column name, without de-duplication (not replay-safe)."""
         if batch_id is not None:
             rows = rows.withColumn("batch_id", F.lit(batch_id))
         self._insert(_with_lineage(rows).withColumn("day", day_of("datetime_created")), DETAIL_TABLE, overwrite=False)
+        self._insert(day_parts(rows), PARTS_TABLE, overwrite=False)
 
     def replace_batch(self, rows: DataFrame, batch_id: str, days: list | None = None) -> DataFrame:
         """Write a batch's detail rows so that a rerun of the batch changes nothing.
@@ -139,10 +152,12 @@ class InvoiceStore:
         leftover = current.where(F.col("day").isin(day_list) & (F.col("batch_id") == batch_id))
         if leftover.limit(1).count() == 0:
             self._insert(staged, DETAIL_TABLE, overwrite=False)
+            self._insert(day_parts(staged), PARTS_TABLE, overwrite=False)
         else:
             kept = current.where(F.col("day").isin(day_list) & (F.col("batch_id") != batch_id))
             content = kept.unionByName(staged).checkpoint(eager=True)
             self._insert(content, DETAIL_TABLE, overwrite=True)
+            self._insert(day_parts(content), PARTS_TABLE, overwrite=True)
         return self.spark.createDataFrame([(d,) for d in day_list], "day date")
 
     def delete_detail(self, predicate: str) -> list:
@@ -162,7 +177,10 @@ class InvoiceStore:
         remaining = current.where(days & ~F.coalesce(pred, F.lit(False))).checkpoint(eager=True)
         left = {r.day for r in remaining.select("day").distinct().collect()}
         self._insert(remaining, DETAIL_TABLE, overwrite=True)
-        self._clear_days(DETAIL_TABLE, [d for d in hit_days if d not in left])
+        self._insert(day_parts(remaining), PARTS_TABLE, overwrite=True)
+        emptied = [d for d in hit_days if d not in left]
+        self._clear_days(DETAIL_TABLE, emptied)
+        self._clear_days(PARTS_TABLE, emptied)
         return hit_days
 
     def delete_batch(self, batch_id: str) -> list:
@@ -187,27 +205,30 @@ class InvoiceStore:
                 self._clear_partition(table, f"day = DATE'{d.isoformat()}'")
 
     def rebuild_rollup(self, detail: DataFrame | None = None) -> None:
-        """Recompute the whole rollup, from the stored detail table or from ``detail``.
+        """Recompute the whole rollup, from the stored partial sums or from ``detail``.
 
         The rollup is written from a different table than it reads, so the
         aggregate streams straight into the write.
         """
-        source = self.detail() if detail is None else detail
-        totals = daily_venue_totals(source).withColumn("day", F.to_date("datetime_created"))
+        if detail is None:
+            totals = _totals_of_parts(self.parts())
+        else:
+            totals = daily_venue_totals(detail).withColumn("day", F.to_date("datetime_created"))
         self._insert(totals, ROLLUP_TABLE, overwrite=True)
 
     def replace_rollup_days(self, days: list) -> None:
         """Recompute the rollup of the given days from the full detail content.
 
-        Reads only those days' detail partitions; days left without rows are
-        cleared from the rollup.
+        The days' partial sums (one row per venue and batch of the day) are
+        summed again, so the refresh reads a small fraction of the detail rows
+        and no row of other days; days left without rows are cleared.
         """
         days = [d for d in days if d is not None]
         if not days:
             return
-        detail = self.detail().where(F.col("day").isin(days))
-        totals = daily_venue_totals(detail).withColumn("day", F.to_date("datetime_created"))
-        present = {r.day for r in detail.select("day").distinct().collect()}
+        parts = self.parts().where(F.col("day").isin(days))
+        totals = _totals_of_parts(parts)
+        present = {r.day for r in parts.select("day").distinct().collect()}
         self._insert(totals, ROLLUP_TABLE, overwrite=True)
         self._clear_days(ROLLUP_TABLE, [d for d in days if d not in present])
 
@@ -242,6 +263,25 @@ class InvoiceStore:
         self._insert(rejects.withColumn("batch_id", F.lit(batch_id)), QUARANTINE_TABLE, overwrite=True)
 
 
+def _totals_of_parts(parts: DataFrame) -> DataFrame:
+    """Rollup rows from partial sums: exact per venue and day, then the nearest double."""
+    return (
+        parts.groupBy("venue_id", "datetime_created")
+        .agg(F.sum("money").cast("double").alias("amount"))
+        .withColumn("day", F.to_date("datetime_created"))
+    )
+
+
+def day_parts(rows: DataFrame) -> DataFrame:
+    """Exact partial sums of detail rows per venue, day and batch (timed rows only)."""
+    return (
+        rows.where(F.col("datetime_created").isNotNull())
+        .groupBy("venue_id", midnight("datetime_created").alias("datetime_created"), "batch_id")
+        .agg(F.sum(money("amount")).alias("money"))
+        .withColumn("day", F.to_date("datetime_created"))
+    )
+
+
 def _with_lineage(rows: DataFrame) -> DataFrame:
     """Rows with the source ``path`` and ``line_no`` columns, null when unknown."""
     for name, kind in (("path", "string"), ("line_no", "int")):

@@ -273,6 +273,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, partition in (
             ("invoice_table", "day"),
             ("invoice_aggregated_data_table", "day"),
+            ("invoice_day_parts", "day"),
             ("file_ledger", None),
             ("quarantine", "batch_id"),
         )
