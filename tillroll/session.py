@@ -24,12 +24,16 @@ SESSION_CONF = {
 }
 
 
+# Set when a session is built: batch jobs serve no web page.
+BUILD_CONF = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "tillroll", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_CONF, **conf}.items():
+    for key, value in {**BUILD_CONF, **SESSION_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     configure(spark)
