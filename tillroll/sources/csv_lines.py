@@ -21,6 +21,32 @@ from tillroll.sources.tables import spread_for_cpu
 
 INVOICE_TEXT_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount"]
 
+# Header of each eligible file with the positions of the invoice fields.
+FILE_HEADERS_SQL = r"""
+WITH h AS (
+  SELECT l.file_id, l.text AS header, string_split(l.text, ',') AS names
+  FROM landing_lines l JOIN landing_files f USING (file_id)
+  WHERE l.line_no = 1 AND regexp_full_match(f.path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$')),
+p AS (
+  SELECT file_id, header, CAST(len(names) AS INTEGER) AS n_columns,
+         CAST(NULLIF(list_position(names, 'venue_id'), 0) AS INTEGER) AS venue_pos,
+         CAST(NULLIF(list_position(names, 'invoice_id'), 0) AS INTEGER) AS invoice_pos,
+         CAST(NULLIF(list_position(names, 'datetime_created'), 0) AS INTEGER) AS time_pos,
+         CAST(COALESCE(NULLIF(list_position(names, 'total'), 0), NULLIF(list_position(names, 'amount'), 0)) AS INTEGER) AS amount_pos
+  FROM h)
+SELECT *, CAST(n_columns - (venue_pos IS NOT NULL)::INT - (invoice_pos IS NOT NULL)::INT
+               - (time_pos IS NOT NULL)::INT - (amount_pos IS NOT NULL)::INT AS INTEGER) AS extra_columns
+FROM p
+"""
+
+# Each eligible header with fields named exactly total renamed to amount.
+RENAME_COLUMNS_SQL = r"""
+SELECT l.file_id, l.text AS header,
+       array_to_string(list_transform(string_split(l.text, ','), lambda x: CASE WHEN x = 'total' THEN 'amount' ELSE x END), ',') AS renamed
+FROM landing_lines l JOIN landing_files f USING (file_id)
+WHERE l.line_no = 1 AND regexp_full_match(f.path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$')
+"""
+
 
 def header_layout(header: F.Column) -> list[F.Column]:
     """Layout columns of a header line: names, field count and invoice field positions."""
