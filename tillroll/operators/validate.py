@@ -22,6 +22,65 @@ from tillroll.functions.values import (
     venue_ok,
 )
 from tillroll.schema import REASONS
+from tillroll.sources.csv_lines import CSV_LINES_CTE
+
+
+# Time and money text of the well-formed rows (joined to the quote-aware line split).
+_SCANNED_SQL = CSV_LINES_CTE + r""",
+scan AS (
+  SELECT file_id, line_no,
+    vals[NULLIF(list_position(names, 'datetime_created'), 0)] AS dt_raw,
+    vals[COALESCE(NULLIF(list_position(names, 'total'), 0), NULLIF(list_position(names, 'amount'), 0))] AS amount_raw,
+    COALESCE(NULLIF(list_position(names, 'total'), 0), NULLIF(list_position(names, 'amount'), 0)) IS NOT NULL AS has_money
+  FROM lines WHERE well_formed)
+"""
+
+# Invoice time text of every well-formed row and its UTC timestamp.
+PARSE_TIMESTAMP_SQL = _SCANNED_SQL + r""", parts AS (
+  SELECT file_id, line_no, dt_raw AS raw,
+    CASE
+      WHEN regexp_full_match(dt_raw, '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?')
+        THEN regexp_extract(dt_raw, '^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$',
+                            ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z'])
+      WHEN regexp_full_match(dt_raw, '(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?')
+        THEN regexp_extract(dt_raw, '^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?()()$',
+                            ['mo', 'd', 'y', 'h', 'mi', 's', 'f', 'z'])
+    END AS p
+  FROM scan),
+local AS (
+  SELECT file_id, line_no, raw, p,
+    CASE WHEN p IS NOT NULL AND COALESCE(NULLIF(p.s, ''), '0')::INT <= 59 THEN
+      try_strptime(p.y || '-' || p.mo || '-' || p.d || ' ' || COALESCE(NULLIF(p.h, ''), '00') || ':' ||
+                   COALESCE(NULLIF(p.mi, ''), '00') || ':' || COALESCE(NULLIF(p.s, ''), '00') || '.' ||
+                   rpad(COALESCE(p.f, ''), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
+    END AS t
+  FROM parts)
+SELECT file_id, line_no, raw,
+  CAST(CASE WHEN COALESCE(p.z, '') IN ('', 'Z') THEN t
+       ELSE t - (CASE WHEN p.z[1] = '-' THEN -1 ELSE 1 END) *
+                (CAST(p.z[2:3] AS INT) * INTERVAL 1 HOUR + CAST(p.z[5:6] AS INT) * INTERVAL 1 MINUTE) END AS TIMESTAMP) AS ts
+FROM local
+"""
+
+# Money text of every well-formed row, its status and its rounded amount.
+CAST_AMOUNT_SQL = _SCANNED_SQL + r""", t AS (SELECT file_id, line_no, amount_raw AS raw, has_money,
+               regexp_replace(amount_raw, '^\s+|\s+$', '', 'g') AS txt FROM scan),
+c AS (SELECT *, CASE WHEN regexp_full_match(txt, '[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?')
+                     THEN TRY_CAST(txt AS DECIMAL(38,4)) END AS d FROM t)
+SELECT file_id, line_no, raw,
+  CASE WHEN raw IS NULL OR txt = '' OR txt IN ('NA','N/A','n/a','#N/A','<NA>','NULL','null','NaN','nan','None') OR NOT has_money THEN 'missing'
+       WHEN d IS NOT NULL AND abs(d) < 100000000000000 THEN 'ok' ELSE 'invalid' END AS status,
+  CASE WHEN NOT (raw IS NULL OR txt = '' OR txt IN ('NA','N/A','n/a','#N/A','<NA>','NULL','null','NaN','nan','None') OR NOT has_money)
+        AND d IS NOT NULL AND abs(d) < 100000000000000 THEN CAST(d AS DOUBLE) END AS amount
+FROM c
+"""
+
+# Missing amounts as 0 and flagged; invalid amounts left out.
+FILL_MISSING_AMOUNT_SQL = (
+    "SELECT file_id, line_no, COALESCE(amount, 0) AS amount, status = 'missing' AS filled FROM ("
+    + CAST_AMOUNT_SQL
+    + ") WHERE status <> 'invalid'"
+)
 
 
 def typed_rows(scan: DataFrame) -> DataFrame:

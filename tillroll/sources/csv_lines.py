@@ -49,7 +49,7 @@ WHERE l.line_no = 1 AND regexp_full_match(f.path, '^/landing/([^/]+)/(invoices_[
 
 
 # Quote-aware split of every data line of the eligible files, with the header names.
-_CSV_LINES_CTE = r"""WITH elig AS (
+CSV_LINES_CTE = r"""WITH elig AS (
   SELECT file_id FROM landing_files
   WHERE regexp_full_match(path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$')),
 hdr AS (
@@ -69,7 +69,7 @@ lines AS (
 """
 
 # All-text invoice rows of the eligible files, fields matched by header name.
-CSV_SCAN_SQL = _CSV_LINES_CTE + r"""SELECT file_id, line_no, n_fields,
+CSV_SCAN_SQL = CSV_LINES_CTE + r"""SELECT file_id, line_no, n_fields,
   CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'venue_id'), 0)] END AS venue_id,
   CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'invoice_id'), 0)] END AS invoice_id,
   CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'datetime_created'), 0)] END AS datetime_created,
@@ -78,12 +78,12 @@ FROM lines
 """
 
 # Well-formed rows of four-field files, aligned by position.
-UNION_BY_POSITION_SQL = _CSV_LINES_CTE + r"""SELECT file_id, line_no, vals[1] AS c1, vals[2] AS c2, vals[3] AS c3, vals[4] AS c4
+UNION_BY_POSITION_SQL = CSV_LINES_CTE + r"""SELECT file_id, line_no, vals[1] AS c1, vals[2] AS c2, vals[3] AS c3, vals[4] AS c4
 FROM lines WHERE well_formed AND len(names) = 4
 """
 
 # Well-formed rows of all eligible files, aligned by exact header name.
-UNION_BY_NAME_SQL = _CSV_LINES_CTE + r"""
+UNION_BY_NAME_SQL = CSV_LINES_CTE + r"""
 SELECT file_id, line_no,
   vals[NULLIF(list_position(names, 'venue_id'), 0)] AS venue_id,
   vals[NULLIF(list_position(names, 'invoice_id'), 0)] AS invoice_id,
@@ -95,7 +95,7 @@ FROM lines WHERE well_formed
 """
 
 # Identifiers of the well-formed rows as written, with the declared length flags.
-CAST_IDS_SQL = _CSV_LINES_CTE + r"""
+CAST_IDS_SQL = CSV_LINES_CTE + r"""
 SELECT file_id, line_no, venue_id, invoice_id,
        venue_id IS NULL OR length(venue_id) <= 12 AS venue_ok,
        invoice_id IS NULL OR length(invoice_id) <= 32 AS invoice_ok
