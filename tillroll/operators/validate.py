@@ -83,6 +83,105 @@ FILL_MISSING_AMOUNT_SQL = (
 )
 
 
+# Every data line of the eligible files, typed and given its first failing reason.
+_TYPED_LINES_SQL = r"""
+WITH elig AS (
+  SELECT file_id, path, regexp_extract(path, '^/landing/([^/]+)/', 1) AS team FROM landing_files
+  WHERE regexp_full_match(path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$')),
+hdr AS (
+  SELECT l.file_id, string_split(l.text, ',') AS names
+  FROM landing_lines l JOIN elig USING (file_id) WHERE l.line_no = 1),
+raw AS (
+  SELECT l.file_id, l.line_no, l.text, h.names,
+         regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS pieces
+  FROM landing_lines l JOIN hdr h USING (file_id)
+  WHERE l.line_no > 1 AND l.text <> ''),
+lines AS (
+  SELECT file_id, line_no, text, names, len(pieces) = len(names) AS well_formed,
+         list_transform(pieces, lambda x: NULLIF(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
+                                                  THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS vals
+  FROM raw),
+scan AS (
+  SELECT file_id, line_no, text, well_formed,
+    CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'venue_id'), 0)] END AS venue_id,
+    CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'invoice_id'), 0)] END AS invoice_id,
+    CASE WHEN well_formed THEN vals[NULLIF(list_position(names, 'datetime_created'), 0)] END AS dt_raw,
+    CASE WHEN well_formed THEN vals[COALESCE(NULLIF(list_position(names, 'total'), 0), NULLIF(list_position(names, 'amount'), 0))] END AS amount_raw,
+    COALESCE(NULLIF(list_position(names, 'total'), 0), NULLIF(list_position(names, 'amount'), 0)) IS NOT NULL AS has_money
+  FROM lines)
+, parts AS (
+  SELECT file_id, line_no, dt_raw AS raw,
+    CASE
+      WHEN regexp_full_match(dt_raw, '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?')
+        THEN regexp_extract(dt_raw, '^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$',
+                            ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z'])
+      WHEN regexp_full_match(dt_raw, '(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?')
+        THEN regexp_extract(dt_raw, '^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?()()$',
+                            ['mo', 'd', 'y', 'h', 'mi', 's', 'f', 'z'])
+    END AS p
+  FROM scan),
+local AS (
+  SELECT file_id, line_no, raw, p,
+    CASE WHEN p IS NOT NULL AND COALESCE(NULLIF(p.s, ''), '0')::INT <= 59 THEN
+      try_strptime(p.y || '-' || p.mo || '-' || p.d || ' ' || COALESCE(NULLIF(p.h, ''), '00') || ':' ||
+                   COALESCE(NULLIF(p.mi, ''), '00') || ':' || COALESCE(NULLIF(p.s, ''), '00') || '.' ||
+                   rpad(COALESCE(p.f, ''), 6, '0'), '%Y-%m-%d %H:%M:%S.%f')
+    END AS t
+  FROM parts),
+tsq AS (
+SELECT file_id, line_no, raw,
+  CAST(CASE WHEN COALESCE(p.z, '') IN ('', 'Z') THEN t
+       ELSE t - (CASE WHEN p.z[1] = '-' THEN -1 ELSE 1 END) *
+                (CAST(p.z[2:3] AS INT) * INTERVAL 1 HOUR + CAST(p.z[5:6] AS INT) * INTERVAL 1 MINUTE) END AS TIMESTAMP) AS ts
+FROM local
+)
+, t AS (SELECT file_id, line_no, amount_raw AS raw, has_money,
+               regexp_replace(amount_raw, '^\s+|\s+$', '', 'g') AS txt FROM scan),
+c AS (SELECT *, CASE WHEN regexp_full_match(txt, '[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?')
+                     THEN TRY_CAST(txt AS DECIMAL(38,4)) END AS d FROM t),
+amt AS (
+SELECT file_id, line_no, raw,
+  CASE WHEN raw IS NULL OR txt = '' OR txt IN ('NA','N/A','n/a','#N/A','<NA>','NULL','null','NaN','nan','None') OR NOT has_money THEN 'missing'
+       WHEN d IS NOT NULL AND abs(d) < 100000000000000 THEN 'ok' ELSE 'invalid' END AS status,
+  CASE WHEN NOT (raw IS NULL OR txt = '' OR txt IN ('NA','N/A','n/a','#N/A','<NA>','NULL','null','NaN','nan','None') OR NOT has_money)
+        AND d IS NOT NULL AND abs(d) < 100000000000000 THEN CAST(d AS DOUBLE) END AS amount
+FROM c
+)
+,
+typed AS (
+  SELECT s.file_id, s.line_no, s.text, s.venue_id, s.invoice_id, tsq.ts, amt.status, amt.amount,
+    CASE WHEN NOT s.well_formed THEN 'malformed'
+         WHEN tsq.ts IS NULL THEN 'timestamp'
+         WHEN amt.status = 'invalid' THEN 'amount'
+         WHEN length(s.venue_id) > 12 THEN 'venue_id'
+         WHEN length(s.invoice_id) > 32 THEN 'invoice_id' END AS reason
+  FROM scan s JOIN tsq USING (file_id, line_no) JOIN amt USING (file_id, line_no))
+"""
+
+# Invalid data lines with their first failing reason.
+QUARANTINE_REJECTS_SQL = _TYPED_LINES_SQL + "SELECT file_id, line_no, text, reason FROM typed WHERE reason IS NOT NULL"
+
+# Valid data lines typed to the detail schema.
+CONFORM_SCHEMA_SQL = _TYPED_LINES_SQL + (
+    "SELECT file_id, line_no, venue_id, invoice_id, ts AS datetime_created, "
+    "COALESCE(amount, 0) AS amount FROM typed WHERE reason IS NULL"
+)
+
+# Per eligible file: data lines, valid rows, rejects by reason, filled amounts.
+REJECT_SUMMARY_SQL = _TYPED_LINES_SQL + r"""SELECT e.file_id, e.path, e.team,
+  COUNT(t.line_no) AS data_lines,
+  COUNT(t.line_no) FILTER (WHERE t.reason IS NULL) AS valid,
+  COUNT(t.line_no) FILTER (WHERE t.reason = 'malformed') AS malformed,
+  COUNT(t.line_no) FILTER (WHERE t.reason = 'timestamp') AS bad_timestamp,
+  COUNT(t.line_no) FILTER (WHERE t.reason = 'amount') AS bad_amount,
+  COUNT(t.line_no) FILTER (WHERE t.reason = 'venue_id') AS long_venue,
+  COUNT(t.line_no) FILTER (WHERE t.reason = 'invoice_id') AS long_invoice,
+  COUNT(t.line_no) FILTER (WHERE t.reason IS NULL AND t.status = 'missing') AS missing_amount
+FROM elig e LEFT JOIN typed t USING (file_id)
+GROUP BY e.file_id, e.path, e.team
+"""
+
+
 def typed_rows(scan: DataFrame) -> DataFrame:
     """Add ``ts``, ``amount_status``, ``amount_value``, ``venue_ok``, ``invoice_ok`` and ``reason``.
 
