@@ -84,7 +84,7 @@ FILL_MISSING_AMOUNT_SQL = (
 
 
 # Every data line of the eligible files, typed and given its first failing reason.
-_TYPED_LINES_SQL = r"""
+TYPED_LINES_SQL = r"""
 WITH elig AS (
   SELECT file_id, path, regexp_extract(path, '^/landing/([^/]+)/', 1) AS team FROM landing_files
   WHERE regexp_full_match(path, '^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$')),
@@ -159,16 +159,16 @@ typed AS (
 """
 
 # Invalid data lines with their first failing reason.
-QUARANTINE_REJECTS_SQL = _TYPED_LINES_SQL + "SELECT file_id, line_no, text, reason FROM typed WHERE reason IS NOT NULL"
+QUARANTINE_REJECTS_SQL = TYPED_LINES_SQL + "SELECT file_id, line_no, text, reason FROM typed WHERE reason IS NOT NULL"
 
 # Valid data lines typed to the detail schema.
-CONFORM_SCHEMA_SQL = _TYPED_LINES_SQL + (
+CONFORM_SCHEMA_SQL = TYPED_LINES_SQL + (
     "SELECT file_id, line_no, venue_id, invoice_id, ts AS datetime_created, "
     "COALESCE(amount, 0) AS amount FROM typed WHERE reason IS NULL"
 )
 
 # Per eligible file: data lines, valid rows, rejects by reason, filled amounts.
-REJECT_SUMMARY_SQL = _TYPED_LINES_SQL + r"""SELECT e.file_id, e.path, e.team,
+REJECT_SUMMARY_SQL = TYPED_LINES_SQL + r"""SELECT e.file_id, e.path, e.team,
   COUNT(t.line_no) AS data_lines,
   COUNT(t.line_no) FILTER (WHERE t.reason IS NULL) AS valid,
   COUNT(t.line_no) FILTER (WHERE t.reason = 'malformed') AS malformed,

@@ -87,6 +87,47 @@ GROUP BY team
 """
 
 
+# Typed data lines of the eligible files, the pending ones among them, their valid
+# rows as staged, and the stored detail rows together with the staged rows.
+PENDING_STAGED_SQL = validate.TYPED_LINES_SQL.rstrip() + r""",
+pend AS (
+  SELECT e.file_id, e.path FROM elig e JOIN landing_files f USING (file_id)
+  WHERE NOT EXISTS (SELECT 1 FROM file_ledger l
+                    WHERE l.path = f.path AND l.size_bytes = f.size_bytes AND l.modified_at = f.modified_at)),
+staged AS (
+  SELECT p.path, t.line_no, t.venue_id, t.invoice_id, t.ts AS datetime_created,
+         COALESCE(t.amount, 0) AS amount, CAST(t.ts AS DATE) AS day
+  FROM typed t JOIN pend p USING (file_id) WHERE t.reason IS NULL),
+combined AS (
+  SELECT venue_id, invoice_id, datetime_created, amount FROM invoice_detail
+  UNION ALL SELECT venue_id, invoice_id, datetime_created, amount FROM staged)
+"""
+
+# Valid rows of the pending files as staged (source path, line, typed values, day).
+STAGED_ROWS_SQL = PENDING_STAGED_SQL + "SELECT * FROM staged"
+
+# Per-venue daily totals of the valid rows of all eligible files.
+LANDING_DAILY_TOTALS_SQL = validate.TYPED_LINES_SQL + r"""
+SELECT venue_id, CAST(CAST(ts AS DATE) AS TIMESTAMP) AS datetime_created,
+       CAST(SUM(CAST(COALESCE(amount, 0) AS DECIMAL(38,4))) AS DOUBLE) AS amount
+FROM typed WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+# Days the pending batch touches, with batch and stored row counts.
+TOUCHED_DAYS_SQL = PENDING_STAGED_SQL + r"""
+SELECT s.day, COUNT(*) AS batch_rows,
+       (SELECT COUNT(*) FROM invoice_detail d WHERE CAST(d.datetime_created AS DATE) = s.day) AS history_rows
+FROM staged s GROUP BY s.day
+"""
+
+# Size and time bounds of the pending batch.
+PENDING_BATCH_BOUNDS_SQL = PENDING_STAGED_SQL + r"""
+SELECT (SELECT COUNT(*) FROM pend) AS files, COUNT(*) AS rows,
+       MIN(datetime_created) AS first_created, MAX(datetime_created) AS last_created
+FROM staged
+"""
+
+
 def landing_area(spark: SparkSession, tables_dir: str, with_ledger: bool = True) -> LandingArea:
     """The landing area and ledger stored as tables in ``tables_dir``."""
     files = read_table(spark, tables_dir, "landing_files")

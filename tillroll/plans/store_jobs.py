@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.values import money
 from tillroll.operators import validate
 from tillroll.plans import batch
-from tillroll.plans.landing_jobs import landing_area, pending_typed
+from tillroll.plans.landing_jobs import PENDING_STAGED_SQL, landing_area, pending_typed
 from tillroll.plans.store import DETAIL_COLUMNS, ROLLUP_COLUMNS, InvoiceStore
 from tillroll.session import new_work_area
 from tillroll.sources.tables import read_table
@@ -27,6 +27,32 @@ STAGED_SCHEMA = (
     "datetime_created timestamp_ntz, amount double, day date"
 )
 
+# The stored detail rows with the staged batch appended once.
+TABLE_APPEND_SQL = PENDING_STAGED_SQL + "SELECT * FROM combined"
+
+# Daily rollup over the stored detail rows and the staged batch.
+BATCH_RUN_ROLLUP_SQL = PENDING_STAGED_SQL + r"""
+SELECT venue_id, CAST(CAST(datetime_created AS DATE) AS TIMESTAMP) AS datetime_created,
+       CAST(SUM(CAST(amount AS DECIMAL(38,4))) AS DOUBLE) AS amount
+FROM combined WHERE datetime_created IS NOT NULL GROUP BY 1, 2
+"""
+
+# The same rollup restricted to the days the staged batch touches.
+REPLACED_DAYS_SQL = PENDING_STAGED_SQL + r"""
+SELECT venue_id, CAST(CAST(datetime_created AS DATE) AS TIMESTAMP) AS datetime_created,
+       CAST(SUM(CAST(amount AS DECIMAL(38,4))) AS DOUBLE) AS amount
+FROM combined WHERE CAST(datetime_created AS DATE) IN (SELECT day FROM staged) GROUP BY 1, 2
+"""
+
+# Rollup of the rows between the staged batch's earliest and latest invoice time.
+APPENDED_RANGE_SQL = PENDING_STAGED_SQL + r"""
+SELECT venue_id, CAST(CAST(datetime_created AS DATE) AS TIMESTAMP) AS datetime_created,
+       CAST(SUM(CAST(amount AS DECIMAL(38,4))) AS DOUBLE) AS amount
+FROM combined
+WHERE datetime_created BETWEEN (SELECT MIN(datetime_created) FROM staged) AND (SELECT MAX(datetime_created) FROM staged)
+GROUP BY 1, 2
+"""
+
 # Rows removed by the delete jobs: one venue, and every refund.
 DELETE_PREDICATE = "venue_id = '000000042' OR amount < 0"
 
