@@ -8,8 +8,8 @@ set and are never compared.
 A set is listed only under its rarest retained values: two sets as similar as
 asked for differ in few values, so they must share one of those. Common passages
 therefore propose nothing. A list of any length is linked to its most typical
-member first. Members that this leaves in different groups are compared with each
-other, unless the shingles that only one of them has rule a link out.
+member first. Members that this leaves in different groups are then listed under the
+rarest shingles of their full sets, which leaves few pairs to compare.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def _full_sets(shingle_words: int):
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, shingle_words).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["doc_id"], "shingles": sets})
+            yield pd.DataFrame({"node": batch["doc_id"], "values": sets})
 
     return full
 
@@ -92,10 +92,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return grouped.unionByName(roots)
 
 
-def _listed(size: Column, percent: int, sketch_size: int, listed_values: int) -> Column:
-    """How many of a set's rarest retained values it is listed under."""
-    whole = size - F.ceil(size * percent / 100.0) + 1
-    return F.when(size <= sketch_size, whole).otherwise(F.lit(listed_values)).cast("int")
+def _misses(n: Column, other: Column, min_percent: int) -> Column:
+    """How many values of a set of size ``n`` a similar one of size ``other`` can lack."""
+    return n - F.ceil((n + other) * (min_percent / (100.0 + min_percent)) - 1e-6)
+
+
+def _rare_values(sets: DataFrame, listed: Column) -> DataFrame:
+    """The rarest values of each set of ``values``, as far as other sets have them too.
+
+    Returns ``node``, ``n``, ``alone`` (how many values no other set has) and ``listed``, the next
+    rarest, up to the number given, in which those alone count too. Sets with none are left out.
+    """
+    values = sets.select("node", "n", F.size("values").alias("size"), F.explode("values").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
+    return (
+        values.join(shared, "value")
+        .groupBy("node", "n", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("found"))
+        .withColumn("alone", F.col("size") - F.size("found"))
+        .withColumn("room", listed.cast("int") - F.col("alone"))
+        .where("room > 0")
+        .select("node", "n", "alone", F.expr("transform(slice(found, 1, greatest(room, 0)), x -> x.value)").alias("listed"))
+    )
 
 
 def near_duplicates(
@@ -155,20 +173,9 @@ def _links(
     texts: DataFrame, nodes: DataFrame, min_percent: int, shingle_words: int, sketch_size: int, listed_values: int
 ) -> DataFrame:
     """Confirmed links ``a``, ``b`` that connect all similar nodes, directly or through others."""
-    values = nodes.select("node", "n", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
-    retained = F.least("n", F.lit(sketch_size))
-    lists = (
-        values.join(shared, "value")
-        .groupBy("node", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("found"))
-        .withColumn("alone", (retained - F.size("found")).cast("int"))
-        .withColumn("room", _listed(F.col("n"), min_percent, sketch_size, listed_values) - F.col("alone"))
-        .where("room > 0")
-        .withColumn("listed", F.expr("transform(slice(found, 1, room), x -> x.value)"))
-        .select("node", "n", "alone", "listed")
-    )
-    lists = _stored(lists, "rare-values")
+    whole = _misses(F.col("n"), F.col("n") * min_percent / 100, min_percent) + 1
+    rarest = F.when(F.col("n") <= sketch_size, whole).otherwise(F.lit(listed_values))
+    lists = _stored(_rare_values(nodes.withColumnRenamed("sketch", "values"), rarest), "rare-values")
     sketches = _stored(nodes.join(lists.select("node"), "node", "left_semi").select("node", "sketch"), "candidates")
 
     entries = lists.select("node", "n", "alone", F.explode("listed").alias("value"))
@@ -184,23 +191,29 @@ def _links(
 
     groups = connected_components(first)
     grouped = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = _in_open_lists(grouped).checkpoint()
-    unsettled = unsettled.join(_unique_shingles(texts, unsettled, shingle_words), "node", "left")
-    common = F.col("n") - F.coalesce("unique", F.lit(0))
-    unsettled = unsettled.withColumn("common", common).where(F.col("common") * 100 >= F.col("n") * min_percent)
-    entries = _in_open_lists(unsettled.drop("unique")).select("*", F.explode("listed").alias("value"))
-    entries = entries.checkpoint()
-    most = F.least("x.common", "y.common")
+    unsettled = _in_open_lists(grouped).select("node", "n", "component").checkpoint()
+    full = texts.join(unsettled.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInPandas(
+        _full_sets(shingle_words), "node long, values array<long>"
+    )
+    entries = (
+        _rare_values(full.withColumn("n", F.size("values")), whole)
+        .join(unsettled.select("node", "component"), "node")
+        .select("node", "n", "component", "alone", F.posexplode("listed").alias("place", "value"))
+        .withColumn("before", F.col("alone") + F.col("place"))
+        .checkpoint()
+    )
+    x, y = ({name: F.col(f"{side}.{name}") for name in entries.columns} for side in "xy")
     across = (
         entries.alias("x")
         .join(
             entries.alias("y"),
-            (F.col("x.value") == F.col("y.value"))
-            & (F.col("x.component") < F.col("y.component"))
-            & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * min_percent)
-            & (F.array_min(F.array_intersect("x.listed", "y.listed")) == F.col("x.value")),
+            (x["value"] == y["value"])
+            & (x["component"] < y["component"])
+            & (x["before"] <= _misses(x["n"], y["n"], min_percent))
+            & (y["before"] <= _misses(y["n"], x["n"], min_percent)),
         )
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
         .join(to_typical, ["a", "b"], "left_anti")
     )
     second = _confirmed(texts, sketches, across, min_percent, shingle_words, sketch_size)
@@ -215,16 +228,6 @@ def _in_open_lists(grouped: DataFrame) -> DataFrame:
     return grouped.join(unsettled, "node", "left_semi")
 
 
-def _unique_shingles(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """How many shingles of each node no other of the nodes has; these can't be common to a pair."""
-    full = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInPandas(
-        _full_sets(shingle_words), "node long, shingles array<long>"
-    )
-    uses = full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    owners = uses.agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
-    return owners.groupBy("node").agg(F.count("*").alias("unique"))
-
-
 def _sizes_fit(n: Column, m: Column, min_percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * min_percent
 
@@ -250,12 +253,12 @@ def _confirmed(
     )
     wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     full = texts.join(wanted, "doc_id", "left_semi").mapInPandas(
-        _full_sets(shingle_words), "node long, shingles array<long>"
+        _full_sets(shingle_words), "node long, values array<long>"
     )
     common = F.size(F.array_intersect("s", "t"))
     return (
-        likely.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("s")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("t")), "b")
+        likely.join(full.select(F.col("node").alias("a"), F.col("values").alias("s")), "a")
+        .join(full.select(F.col("node").alias("b"), F.col("values").alias("t")), "b")
         .where(common * 100 >= (F.size("s") + F.size("t") - common) * min_percent)
         .select("a", "b")
     )
