@@ -29,6 +29,8 @@ PATTERNS = (
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z0-9+/_=-]{8,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# Weight, in pairs, of a character's overall frequency in what follows another.
+BACKOFF = 10
 
 
 @dataclass(frozen=True)
@@ -65,12 +67,17 @@ def fit_random_strings(samples: DataFrame) -> RandomStrings:
         ).alias("pair"),
     )
     counts = {(row[0], row[1]): row[2] for row in pairs.groupBy("random", "pair").count().collect()}
-    ratios = []
-    for first in ALPHABET:
-        rows = [[counts.get((kind, first + second), 0) + 0.5 for second in ALPHABET] for kind in (True, False)]
-        sums = [sum(row) for row in rows]
-        ratios += [math.log(r / sums[0]) - math.log(o / sums[1]) for r, o in zip(*rows, strict=True)]
-    return RandomStrings(tuple(ratios))
+    chances = []
+    for kind in (True, False):
+        table = [[counts.get((kind, first + second), 0) for second in ALPHABET] for first in ALPHABET]
+        single = [sum(column) + 0.5 for column in zip(*table, strict=True)]
+        # Rare first characters lean on how frequent the second is after any.
+        chances += [
+            [(count + BACKOFF * share / sum(single)) / (sum(row) + BACKOFF) for count, share in zip(row, single, strict=True)]
+            for row in table
+        ]
+    random, ordinary = (sum(chances[start : start + len(ALPHABET)], []) for start in (0, len(ALPHABET)))
+    return RandomStrings(tuple(math.log(r / o) for r, o in zip(random, ordinary, strict=True)))
 
 
 def _spans(text: Column, pattern: str, found: Column, kind: int) -> Column:

@@ -199,7 +199,7 @@ def fit_words(
     return model
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = 8_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, sample_docs: int = 3_000) -> ToxicityModel:
     """Fit a model on ``text`` and ``toxic`` (0 or 1) of at most ``sample_docs`` rows of each label.
 
     Rows are chosen by a hash of their text. The number of uses of each distinct word
@@ -224,6 +224,9 @@ def fit_toxicity(labelled: DataFrame, sample_docs: int = 8_000) -> ToxicityModel
     margins = drawn.select("toxic", F.round(model.margin(F.col("text")), 2).alias("margin"))
     seen = margins.groupBy("toxic", "margin").count().toPandas().astype(float)
     drawn.unpersist()
+    # Each label counts for all its rows, not only for those drawn.
+    rows = seen["toxic"].map({float(row["toxic"]): row["rows"] for row in cuts.collect()})
+    seen["count"] *= rows / seen.groupby("toxic")["count"].transform("sum")
     return _calibrated(model, seen)
 
 
