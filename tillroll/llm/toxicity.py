@@ -116,7 +116,7 @@ class ToxicityModel:
 
 
 def telling_words(words: pd.DataFrame, least_gain: float = 15.0) -> np.ndarray:
-    """Which words carry a run of letters that is far more frequent in toxic texts.
+    """Which words of toxic texts carry a run of letters that is far more frequent there.
 
     ``words`` has ``word``, ``toxic`` and ``clean``: its distinct uses in texts of either kind.
     The gain is the log-likelihood ratio of a run's counts against the overall share.
@@ -132,7 +132,7 @@ def telling_words(words: pd.DataFrame, least_gain: float = 15.0) -> np.ndarray:
         part = bad / np.maximum(bad + good, 1)
         gain = bad * np.log(np.maximum(part, 1e-9) / share) + good * np.log(np.maximum(1 - part, 1e-9) / (1 - share))
         telling[owners[((part > 0.9) & (gain > least_gain))[run]]] = True
-    return telling
+    return telling & (toxic > 0.9 * (toxic + clean))
 
 
 def _solved(features: np.ndarray, sides: np.ndarray, costs: np.ndarray, ridge: float) -> np.ndarray:
@@ -151,7 +151,7 @@ def _solved(features: np.ndarray, sides: np.ndarray, costs: np.ndarray, ridge: f
 
 
 def fit_words(
-    words: pd.DataFrame, landmarks: int = 300, examples: int = 6000, rounds: int = 3, ridge: float = 1e-4
+    words: pd.DataFrame, landmarks: int = 600, examples: int = 4000, rounds: int = 3, ridge: float = 1e-6
 ) -> ToxicityModel:
     """Fit the machine on telling words against ordinary ones of ``words`` (see ``telling_words``).
 
