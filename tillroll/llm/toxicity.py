@@ -139,19 +139,23 @@ def _solved(features: np.ndarray, sides: np.ndarray, costs: np.ndarray, ridge: f
     """Least squared hinge loss, both sides weighing the same, by Newton steps on the rows within the margin."""
     costs = costs / np.where(sides > 0, costs[sides > 0].sum(), costs[sides < 0].sum())
     penalty = np.diag(np.r_[np.full(features.shape[1] - 1, ridge), 1e-9])
-    active = np.ones(len(sides), bool)
+    active, now = np.zeros(len(sides), bool), np.ones(len(sides), bool)
+    square, side = penalty.copy(), np.zeros(features.shape[1])
     for _ in range(30):
-        x, cost = features[active], costs[active]
-        line = np.linalg.solve((x.T * cost) @ x + penalty, x.T @ (cost * sides[active]))
-        within = sides * (features @ line) < 1
-        if (within == active).all():
+        # Only rows that entered or left the margin change the sums.
+        moved = now != active
+        x, cost = features[moved], np.where(now[moved], costs[moved], -costs[moved])
+        square += (x.T * cost) @ x
+        side += x.T @ (cost * sides[moved])
+        line = np.linalg.solve(square, side)
+        active, now = now, sides * (features @ line) < 1
+        if (now == active).all():
             break
-        active = within
     return line
 
 
 def fit_words(
-    words: pd.DataFrame, landmarks: int = 600, examples: int = 4000, rounds: int = 3, ridge: float = 1e-6
+    words: pd.DataFrame, landmarks: int = 600, examples: int = 3000, rounds: int = 3, ridge: float = 1e-6
 ) -> ToxicityModel:
     """Fit the machine on telling words against ordinary ones of ``words`` (see ``telling_words``).
 
