@@ -155,7 +155,7 @@ def _solved(features: np.ndarray, sides: np.ndarray, costs: np.ndarray, ridge: f
 
 
 def fit_words(
-    words: pd.DataFrame, landmarks: int = 600, examples: int = 3000, rounds: int = 3, ridge: float = 1e-6
+    words: pd.DataFrame, landmarks: int = 300, examples: int = 3000, rounds: int = 3, ridge: float = 1e-4
 ) -> ToxicityModel:
     """Fit the machine on telling words against ordinary ones of ``words`` (see ``telling_words``).
 
