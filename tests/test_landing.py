@@ -88,3 +88,36 @@ def test_read_landing_folder(spark, scratch_dir):
     assert [n for n, _ in lines] == [1, 2, 3, 4] and lines[2] == (3, "")
     typed = validate.typed_rows(csv_lines.csv_scan(a))
     assert {r.invoice_id: r.reason for r in typed.collect()} == {"A": "amount", "B": None}
+
+
+def test_large_and_windows_files_are_numbered_across_splits(spark, scratch_dir):
+    import os
+
+    from tillroll.operators import validate
+    from tillroll.sources import csv_lines
+    from tillroll.sources.landing import read_landing_folder
+
+    # Made-up deliveries: one of many splits with Windows line ends, one small with another header.
+    os.makedirs(f"{scratch_dir}/landing/t1")
+    rows = [f"v{i},I{i},2025-03-01,{i}" for i in range(5000)]
+    with open(f"{scratch_dir}/landing/t1/invoices_20250301.csv", "w", newline="") as out:
+        out.write("\r\n".join(["venue_id,invoice_id,datetime_created,total", *rows, ""]))
+    with open(f"{scratch_dir}/landing/t1/invoices_20250302.csv", "w", newline="") as out:
+        out.write("amount,datetime_created,invoice_id,venue_id\n7,2025-03-02,X,v1")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        area = read_landing_folder(spark, f"{scratch_dir}/landing")
+        typed = validate.typed_rows(csv_lines.csv_scan(area)).where("reason is null").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {r.invoice_id: (r.line_no, float(r.amount_value)) for r in typed}
+    assert found == {f"I{i}": (i + 2, float(i)) for i in range(5000)} | {"X": (2, 7.0)}
+
+
+def test_unused_money_column_counts_as_extra(spark):
+    from landing_rows import area
+    from tillroll.sources import csv_lines
+
+    listing = area(spark, {"/landing/t/invoices_20250301.csv": ["venue_id,invoice_id,datetime_created,total,amount"]})
+    assert [r.extra_columns for r in csv_lines.file_headers(listing).collect()] == [1]

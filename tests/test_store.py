@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import batch
 from tillroll.plans.store import InvoiceStore
+from tillroll.plans.store_jobs import back_out_latest
 from tillroll.session import new_work_area
 
 HEADER = "venue_id,invoice_id,datetime_created,total"
@@ -90,6 +91,79 @@ def test_rerun_after_failure_converges(spark, step):
     _assert_consistent(broken)
 
 
+@pytest.mark.parametrize("step", batch.STEPS)
+def test_new_file_after_a_failed_run_is_counted_once(spark, step):
+    store = _store(spark)
+    bad_line = "v1,X,not a time,1"
+    first = ("/landing/t/invoices_20210101.csv", [*BATCH_1, bad_line])
+    files, lines = _landing(spark, [first])
+    with pytest.raises(batch.StopAfter):
+        batch.run_pending(store, files, lines, on_error=batch.QUARANTINE, stop_after=step)
+    files, lines = _landing(spark, [first, ("/landing/t/invoices_20210102.csv", BATCH_2)])
+    batch.run_pending(store, files, lines, on_error=batch.QUARANTINE)
+    assert _rollup(store) == [("v1", "2021-01-01", 35.0), ("v1", "2021-01-02", 7.0)]
+    assert sorted(r.invoice_id for r in store.detail().collect()) == ["A", "B", "C", "D"]
+    assert [r.text for r in store.quarantine().collect()] == [bad_line]
+    assert store.ledger().count() == 2
+    _assert_consistent(store)
+
+
+def _stop_before_write(monkeypatch, store, number):
+    """Let the store's write of the given number fail; returns whether it was reached."""
+    real, seen = store._insert, []
+
+    def insert(df, table, overwrite):
+        seen.append(table)
+        if len(seen) == number:
+            raise OSError("stopped by the test")
+        real(df, table, overwrite)
+
+    monkeypatch.setattr(store, "_insert", insert)
+    return seen
+
+
+@pytest.mark.parametrize("number", range(1, 7))
+def test_interrupted_back_out_is_completed(spark, monkeypatch, number):
+    store = _store(spark)
+    first = ("/landing/t/invoices_20210101.csv", BATCH_1)
+    batch.run_pending(store, *_landing(spark, [first]))
+    batch.run_pending(store, *_landing(spark, [first, ("/landing/t/invoices_20210102.csv", BATCH_2)]))
+    with monkeypatch.context() as patch:
+        _stop_before_write(patch, store, number)
+        with pytest.raises(OSError):
+            back_out_latest(store)
+    back_out_latest(store)
+    assert _rollup(store) == [("v1", "2021-01-01", 30.0)]
+    assert [r.path for r in store.ledger().collect()] == [first[0]]
+    _assert_consistent(store)
+
+
+@pytest.mark.parametrize("number", range(1, 4))
+def test_interrupted_delete_is_repaired_by_a_rerun(spark, monkeypatch, number):
+    store = _store(spark)
+    batch.run_pending(store, *_landing(spark, [("/landing/t/invoices_20210101.csv", BATCH_1)]))
+    with monkeypatch.context() as patch:
+        _stop_before_write(patch, store, number)
+        with pytest.raises(OSError):
+            store.delete_detail("invoice_id = 'A'")
+    store.delete_detail("invoice_id = 'A'")
+    assert _rollup(store) == [("v1", "2021-01-01", 20.0)]
+    _assert_consistent(store)
+
+
+def test_delete_of_all_untimed_rows_and_of_whole_days(spark):
+    store = _store(spark)
+    day = dt.datetime(2021, 1, 1, 9)
+    rows = [("v1", "A", day, 1.0, "b"), ("v1", "B", None, 2.0, "b"), ("v2", "C", day + dt.timedelta(days=1), 3.0, "b")]
+    store.seed_detail(spark.createDataFrame(rows, "venue_id string, invoice_id string, datetime_created timestamp_ntz, amount double, batch_id string"))
+    store.rebuild_rollup()
+    store.delete_detail("datetime_created is null or venue_id = 'v2'")
+    assert [r.invoice_id for r in store.detail().collect()] == ["A"]
+    for table in ("invoice_table", "invoice_day_parts", "invoice_aggregated_data_table"):
+        assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {store.name(table)}").collect()] == ["day=2021-01-01"]
+    _assert_consistent(store)
+
+
 def test_retried_batch_writes_nothing_twice(spark):
     deliveries = [("/landing/t/invoices_20210101.csv", BATCH_1), ("/landing/t/invoices_20210102.csv", BATCH_2)]
     files, lines = _landing(spark, deliveries)
@@ -107,7 +181,7 @@ def test_strict_mode_fails_before_any_write(spark):
     files, lines = _landing(spark, [("/landing/t/invoices_20210101.csv", BATCH_1 + ["v1,X,not a time,1"])])
     with pytest.raises(batch.BatchRejected) as err:
         batch.run_pending(store, files, lines)
-    assert err.value.reasons == [("/landing/t/invoices_20210101.csv", "timestamp", 1)]
+    assert [tuple(r) for r in err.value.report.collect()] == [("/landing/t/invoices_20210101.csv", "timestamp", 1)]
     assert store.detail().count() == 0 and store.rollup().count() == 0 and store.ledger().count() == 0
     batch.run_pending(store, files, lines, on_error=batch.QUARANTINE)
     assert store.detail().count() == 2 and store.quarantine().count() == 1

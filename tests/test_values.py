@@ -167,3 +167,11 @@ def test_time_and_amount_rules_on_all_landing_values(spark, data_root):
             if r.status == "missing" and r.raw is None:
                 continue
             assert (r.status, r.amount) == python_amount(r.raw), r.raw
+
+
+def test_times_and_numbers_with_a_trailing_line_end_are_invalid(spark):
+    from tillroll.functions.values import parse_invoice_time
+
+    raw = ["2025-03-01\r", "2025-03-01\n", "2025-03-01 10:00:00\r", "03/01/2025\n", "2025-03-01 10:00:00Z\n", "2025-03-01"]
+    rows = spark.createDataFrame([(r,) for r in raw], "raw string").select(parse_invoice_time("raw").alias("ts")).collect()
+    assert [r.ts is not None for r in rows] == [False] * 5 + [True]

@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 # must end at a comma or at the end of the line; anything else is raw text up
 # to the next comma. Possessive quantifiers keep long free-text fields from
 # backtracking.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
-QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
+
+
+def unix_lines(content: Column) -> Column:
+    """A file's text with Windows line ends turned into plain newlines."""
+    return F.replace(content, F.lit("\r\n"), F.lit("\n"))
 
 
 def csv_fields(text: Column | str) -> Column:

@@ -16,13 +16,13 @@ from tillroll.schema import AMOUNT_LIMIT, INVOICE_ID_MAX, MISSING_TOKENS, MONEY,
 #   fraction, optional Z or +HH:MM / -HH:MM;  MM/DD/YYYY, MM/DD/YYYY HH:MM:SS.
 ISO_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-US_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+US_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 # A decimal number: sign, digits with optional point and fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,7 +43,7 @@ def parse_invoice_time(raw: Column | str) -> Column:
     n = F.length(raw)
 
     def at(pos: int, length: int) -> Column:
-        return F.substring(raw, pos, length).cast("int")
+        return F.substring(raw, pos, length).try_cast("int")
 
     year = F.when(iso, at(1, 4)).when(us, at(7, 4))
     month = F.when(iso, at(6, 2)).when(us, at(1, 2))
@@ -61,11 +61,11 @@ def parse_invoice_time(raw: Column | str) -> Column:
     zone_len = F.when(zulu, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
     has_fraction = iso & (F.substring(raw, 20, 1) == ".")
     fraction = F.when(has_fraction, F.substring(raw, F.lit(21), n - F.lit(20) - zone_len)).otherwise(F.lit(""))
-    micros = F.rpad(fraction, 6, "0").cast("bigint")
+    micros = F.rpad(fraction, 6, "0").try_cast("bigint")
     offset_minutes = F.when(
         has_offset,
         F.when(offset_sign == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(raw, n - 4, F.lit(2)).cast("int") * 60 + F.substring(raw, n - 1, F.lit(2)).cast("int")),
+        * (F.substring(raw, n - 4, F.lit(2)).try_cast("int") * 60 + F.substring(raw, n - 1, F.lit(2)).try_cast("int")),
     ).otherwise(F.lit(0))
 
     local = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))

@@ -76,8 +76,13 @@ def _extreme_invoice(detail: DataFrame, latest: bool) -> DataFrame:
     micros = _micros(F.col("datetime_created"))
     key = F.struct((-micros if latest else micros).alias("t"), *_tie_break())
     name = "latest" if latest else "earliest"
+    timed = detail.where(F.col("datetime_created").isNotNull())
+    # The extreme times come from a hash aggregate; only their rows are compared by struct.
+    extreme = (F.max if latest else F.min)("datetime_created").alias("extreme")
+    ends = timed.groupBy(F.col("batch_id").alias("of_batch")).agg(extreme)
+    at_end = F.col("batch_id").eqNullSafe(F.col("of_batch")) & (F.col("datetime_created") == F.col("extreme"))
     return (
-        detail.where(F.col("datetime_created").isNotNull())
+        timed.join(ends, at_end, "left_semi")
         .groupBy("batch_id")
         .agg(F.min_by(F.struct("datetime_created", "invoice_id", "venue_id", "amount"), key).alias("r"))
         .select(

@@ -3,9 +3,9 @@
 A run takes the pending files of a landing area (eligible, identity not in the
 ledger), parses and validates their lines once, and then writes in this
 order: quarantine, detail rows, rollup, ledger. The ledger is last, so a run
-that fails at any step leaves its files pending; the rerun finds the same
-files, derives the same batch id and rewrites the same partitions, which
-converges to the tables of a run without failure.
+that fails at any step leaves its files pending. The next run first takes back
+what the failed one wrote, then loads all files pending by then, which converges
+to the tables of a run without failure.
 
 Two rollup modes exist:
 
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import validate
 from tillroll.operators.rollup import daily_venue_totals
 from tillroll.operators.timeline import time_range
-from tillroll.plans.store import InvoiceStore
+from tillroll.plans.store import LOAD, InvoiceStore
+from tillroll.session import new_work_area
 from tillroll.sources import csv_lines
 from tillroll.sources.landing import LandingArea, archive_plan
 
@@ -42,13 +43,16 @@ STEPS = ("quarantine", "detail", "rollup", "ledger")
 
 
 class BatchRejected(Exception):
-    """Raised in strict mode when a batch holds invalid lines; nothing was written."""
+    """Raised in strict mode when a batch holds invalid lines; nothing was written.
 
-    def __init__(self, batch_id: str, reasons: list[tuple[str, str, int]]):
+    ``report`` lists every failing file and reason with its number of lines.
+    """
+
+    def __init__(self, batch_id: str, report: DataFrame):
         self.batch_id = batch_id
-        self.reasons = reasons
-        lines = ", ".join(f"{path}: {reason} x{n}" for path, reason, n in reasons[:20])
-        super().__init__(f"batch {batch_id} rejected before any write: {lines}")
+        self.report = report
+        total = report.agg(F.count_distinct("path").alias("files"), F.sum("n").alias("lines")).first()
+        super().__init__(f"batch {batch_id} rejected before any write: {total.lines} invalid lines in {total.files} files")
 
 
 class StopAfter(Exception):
@@ -80,16 +84,9 @@ def parse_batch(area: LandingArea, files: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
 
 
-def reject_report(typed: DataFrame) -> list[tuple[str, str, int]]:
-    """Failing files and reasons of a batch (small: one row per file and reason)."""
-    rows = (
-        typed.where(F.col("reason").isNotNull())
-        .groupBy("path", "reason")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy("path", "reason")
-        .collect()
-    )
-    return [(r.path, r.reason, r.n) for r in rows]
+def reject_report(typed: DataFrame) -> DataFrame:
+    """Failing files and reasons of a batch: ``path``, ``reason``, ``n`` lines."""
+    return typed.where(F.col("reason").isNotNull()).groupBy("path", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_batch(
@@ -107,8 +104,7 @@ def run_batch(
 ) -> BatchResult:
     """Run one batch over ``files`` (default: the pending files of ``area``).
 
-    ``parsed`` may hold lines already typed by :func:`parse_batch` for a
-    larger set of files; the batch then takes its own files' lines from it.
+    ``parsed`` may hold the files' lines already typed by :func:`parse_batch`.
     """
     spark = store.spark
     if files is None:
@@ -118,10 +114,7 @@ def run_batch(
         return BatchResult(batch_id=None)
     batch_id = batch_id_for(file_rows)
     batch_files = spark.createDataFrame(file_rows, "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz")
-    if parsed is None:
-        typed = parse_batch(area, batch_files)
-    else:
-        typed = parsed.join(F.broadcast(batch_files.select("file_id")), "file_id", "left_semi")
+    typed = parse_batch(area, batch_files) if parsed is None else parsed
 
     # One pass over the batch: rejected lines, time bounds and touched days of
     # the valid rows (the days are few, one entry per calendar day).
@@ -139,6 +132,9 @@ def run_batch(
         if stop_after == step:
             raise StopAfter(step)
 
+    # The range-append mode is not safe to repeat: what it appended cannot be told apart.
+    recoverable = use_ledger and mode == REPLACE_DAYS
+    run_id = store.log_start(batch_id, LOAD) if recoverable else None
     if summary.rejected:
         rejects = typed.where(~valid).select("path", "line_no", "text", "reason")
         store.write_quarantine(rejects, batch_id)
@@ -165,12 +161,15 @@ def run_batch(
 
     if use_ledger:
         store.record_files(batch_files, batch_id, processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    if run_id:
+        store.log_done(run_id, batch_id)
     step_done("ledger")
     return BatchResult(batch_id, file_rows, days, staged, bounds, rollup_rows)
 
 
 def run_pending(store: InvoiceStore, files: DataFrame, lines: DataFrame, **options) -> BatchResult:
     """Detect the pending files of a landing area against the store's ledger and run them as one batch."""
+    store.settle_open_batches()
     area = LandingArea(files=files, lines=lines, ledger=store.ledger())
     return run_batch(store, area, **options)
 
@@ -184,22 +183,27 @@ def run_backlog(
 ) -> list[BatchResult]:
     """Catch up on a backlog: one batch per pending file, oldest first (ties by path).
 
-    The backlog's lines are parsed once; each batch then stages its own file.
+    The backlog's lines are parsed once and stored by file; each batch then reads its own.
     ``retry`` names the position (0-based) of a batch that is run a second
     time right after it committed, as a retried task would: same batch id,
     same partitions rewritten, nothing written twice.
     """
+    store.settle_open_batches()
     area = LandingArea(files=files, lines=lines, ledger=store.ledger())
     backlog = area.pending.select("file_id", "path", "size_bytes", "modified_at").orderBy("modified_at", "path").collect()
     schema = "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz"
     if not backlog:
         return []
-    parsed = parse_batch(area, store.spark.createDataFrame(backlog, schema))
+    lines_of_files = parse_batch(area, store.spark.createDataFrame(backlog, schema))
+    by_file = new_work_area(store.spark, "backlog")
+    lines_of_files.hint("rebalance", "file_id").write.partitionBy("file_id").parquet(by_file)
+    stored = store.spark.read.schema(lines_of_files.schema).parquet(by_file)
     results = []
     for i, row in enumerate(backlog):
         # Each file was pending when the backlog was listed; this run is the
         # only writer, so it is run as listed.
         one = store.spark.createDataFrame([row], schema)
+        parsed = stored.where(F.col("file_id") == row.file_id)
         results.append(run_batch(store, area, files=one, parsed=parsed, **options))
         if retry == i:
             results.append(run_batch(store, area, files=one, parsed=parsed, **options))
@@ -220,22 +224,21 @@ def run_original_mode(store: InvoiceStore, files: DataFrame, lines: DataFrame) -
     return result, moves
 
 
-def refresh_preview(detail: DataFrame, staged: DataFrame, mode: str = REPLACE_DAYS) -> DataFrame:
+def refresh_preview(detail: DataFrame, staged: DataFrame, mode: str = REPLACE_DAYS, totals=daily_venue_totals) -> DataFrame:
     """Rollup rows a batch would write, computed without touching any table.
 
     ``replace_days``: the touched days recomputed over detail plus staged
     rows. ``append_range``: the rows between the staged bounds aggregated.
+    ``totals`` sums the rows of each venue and day.
     """
     content = detail.select("venue_id", "invoice_id", "datetime_created", "amount").unionByName(
         staged.select("venue_id", "invoice_id", "datetime_created", "amount")
     )
     if mode == REPLACE_DAYS:
         days = staged.select(F.col("day").cast("timestamp_ntz").alias("datetime_created")).distinct()
-        return daily_venue_totals(content).join(days, "datetime_created", "left_semi").select(
-            "venue_id", "datetime_created", "amount"
-        )
+        return totals(content).join(days, "datetime_created", "left_semi")
     lo, hi = staged.agg(F.min("datetime_created"), F.max("datetime_created")).first()
     if lo is None:
-        return daily_venue_totals(content.where(F.lit(False)))
-    return daily_venue_totals(time_range(content, lo, hi))
+        return totals(content.where(F.lit(False)))
+    return totals(time_range(content, lo, hi))
 

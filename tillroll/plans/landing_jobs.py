@@ -232,7 +232,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per eligible file: data lines, valid rows, rejects by reason, filled amounts."""
     area = landing_area(spark, tables_dir, with_ledger=False)
     typed = validate.typed_rows(csv_lines.csv_scan(area))
-    return validate.reject_summary(area.per_file(area.manifest), typed)
+    return validate.reject_summary(area.manifest, typed)
 
 
 def pending_typed(area: LandingArea) -> DataFrame:
@@ -294,7 +294,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     day, file_date = F.col("day"), F.col("file_date")
     per_file = (
-        staged.join(area.per_file(files.select("path", "file_date")), "path")
+        staged.join(files.select("path", "file_date"), "path")
         .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -347,7 +347,7 @@ def reject_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     area = landing_area(spark, tables_dir, with_ledger=False)
     rejects = validate.quarantine_rejects(validate.typed_rows(csv_lines.csv_scan(area)))
-    teams = area.per_file(area.manifest.select("file_id", "team"))
+    teams = area.manifest.select("file_id", "team")
     return (
         rejects.join(teams, "file_id")
         .groupBy("team", "reason")

@@ -1,6 +1,6 @@
 """The stored tables of the ingestion job and their idempotent writes.
 
-Five catalog tables live in one database whose folder is the store's root:
+Six catalog tables live in one database whose folder is the store's root:
 
 * ``invoice_table``: detail rows, partitioned by ``day``; ``path`` and
   ``line_no`` trace a row back to its landing line (null for imported rows);
@@ -9,19 +9,22 @@ Five catalog tables live in one database whose folder is the store's root:
   by ``day``. A refresh sums these instead of re-reading every detail row of
   the touched days; they are written wherever detail rows are;
 * ``file_ledger``: files each committed batch consumed (one row per file identity);
-* ``quarantine``: rejected lines with their reason, partitioned by ``batch_id``.
+* ``quarantine``: rejected lines with their reason, partitioned by ``batch_id``;
+* ``batch_log``: when a batch's load or removal started and that it was completed,
+  from which the next run clears up after one that was interrupted.
 
 Every write replaces whole partitions (dynamic partition overwrite), so
 running a step again with the same input leaves the tables unchanged: a
 batch's detail rows are rewritten together with the rest of their days, the
 rollup is recomputed for whole days, quarantine partitions are keyed by
-batch, and a ledger commit adds only identities not yet recorded. A day left without rows is cleared by a static
-``INSERT OVERWRITE`` of that one partition.
+batch, and a ledger commit adds only identities not yet recorded. The partition of a
+day left without rows is dropped.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,10 @@ ROLLUP_TABLE = "invoice_aggregated_data_table"
 PARTS_TABLE = "invoice_day_parts"
 LEDGER_TABLE = "file_ledger"
 QUARANTINE_TABLE = "quarantine"
+LOG_TABLE = "batch_log"
+
+# Entries of the batch log.
+LOAD, REMOVE, DONE = "load", "remove", "done"
 
 DETAIL_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount", "batch_id"]
 ROLLUP_COLUMNS = ["venue_id", "datetime_created", "amount"]
@@ -54,6 +61,7 @@ _DDL = {
         None,
     ),
     QUARANTINE_TABLE: ("path STRING, line_no INT, text STRING, reason STRING, batch_id STRING", "batch_id"),
+    LOG_TABLE: ("run_id STRING, batch_id STRING, action STRING", None),
 }
 
 
@@ -75,7 +83,7 @@ class InvoiceStore:
         return f"`{self.database}`.`{table}`"
 
     def create_tables(self) -> InvoiceStore:
-        """Create the database and the four tables if they do not exist yet."""
+        """Create the database and the tables if they do not exist yet."""
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for table, (columns, partition) in _DDL.items():
@@ -160,11 +168,13 @@ class InvoiceStore:
             self._insert(day_parts(content), PARTS_TABLE, overwrite=True)
         return self.spark.createDataFrame([(d,) for d in day_list], "day date")
 
-    def delete_detail(self, predicate: str) -> list:
+    def delete_detail(self, predicate: str, refresh_rollup: bool = True) -> list:
         """Delete detail rows where ``predicate`` is true; returns the days that lost rows.
 
-        Only partitions holding matching rows are rewritten; a row where the
-        predicate is null is kept. Partitions left without rows are cleared.
+        Only partitions holding matching rows are rewritten, and those left without rows
+        are dropped; a row where the predicate is null is kept. The partial sums and the
+        rollup (unless ``refresh_rollup`` is false) are written first and the detail rows
+        last: after an interruption the rows are still there, and a rerun does it all again.
         """
         pred = F.expr(predicate)
         current = self.detail()
@@ -173,36 +183,83 @@ class InvoiceStore:
             return []
         days = F.col("day").isin([d for d in hit_days if d is not None])
         if any(d is None for d in hit_days):
-            days = days | F.col("day").isNull()
+            days = F.coalesce(days, F.lit(False)) | F.col("day").isNull()
         remaining = current.where(days & ~F.coalesce(pred, F.lit(False))).checkpoint(eager=True)
         left = {r.day for r in remaining.select("day").distinct().collect()}
-        self._insert(remaining, DETAIL_TABLE, overwrite=True)
-        self._insert(day_parts(remaining), PARTS_TABLE, overwrite=True)
         emptied = [d for d in hit_days if d not in left]
-        self._clear_days(DETAIL_TABLE, emptied)
-        self._clear_days(PARTS_TABLE, emptied)
+        self._insert(day_parts(remaining), PARTS_TABLE, overwrite=True)
+        self._drop_days(PARTS_TABLE, emptied)
+        if refresh_rollup:
+            self.replace_rollup_days(hit_days)
+        self._insert(remaining, DETAIL_TABLE, overwrite=True)
+        self._drop_days(DETAIL_TABLE, emptied)
         return hit_days
 
     def delete_batch(self, batch_id: str) -> list:
-        """Remove a batch's detail rows and its ledger entries; returns the days it touched."""
+        """Remove a batch's rows everywhere, its ledger entries last; returns the days it touched.
+
+        The removal is logged before it starts, so :meth:`settle_open_batches` completes
+        one that was interrupted.
+        """
+        run_id = self.log_start(batch_id, REMOVE)
+        days = self._remove_batch(batch_id)
+        self.log_done(run_id, batch_id)
+        return days
+
+    def _remove_batch(self, batch_id: str) -> list:
         days = self.delete_detail(f"batch_id = '{_quote(batch_id)}'")
-        ledger = self.ledger().where(F.col("batch_id") != batch_id).checkpoint(eager=True)
-        self._insert(ledger, LEDGER_TABLE, overwrite=True)
+        self._drop_partitions(QUARANTINE_TABLE, [f"batch_id = '{_quote(batch_id)}'"])
+        of_batch = F.col("batch_id").eqNullSafe(batch_id)
+        if self.ledger().where(of_batch).limit(1).count():
+            self._insert(self.ledger().where(~of_batch).checkpoint(eager=True), LEDGER_TABLE, overwrite=True)
         return days
 
-    def _clear_partition(self, table: str, spec: str) -> None:
-        """Empty one partition: a static overwrite of it with no rows."""
-        columns, partition = _DDL[table]
-        nulls = [f"CAST(NULL AS {c.split()[1]})" for c in columns.split(", ") if c.split()[0] != partition]
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) SELECT {', '.join(nulls)} WHERE false"
+    # -- unfinished work -----------------------------------------------------
+
+    def log_start(self, batch_id: str, action: str) -> str:
+        """Log that a batch is about to be loaded or removed; returns the id of this attempt."""
+        run_id = uuid.uuid4().hex
+        self._log(run_id, batch_id, action)
+        return run_id
+
+    def log_done(self, run_id: str, batch_id: str) -> None:
+        self._log(run_id, batch_id, DONE)
+
+    def _log(self, run_id: str, batch_id: str, action: str) -> None:
+        row = self.spark.range(1).select(
+            F.lit(run_id).alias("run_id"), F.lit(batch_id).alias("batch_id"), F.lit(action).alias("action")
         )
+        self._insert(row, LOG_TABLE, overwrite=False)
+
+    def settle_open_batches(self) -> list[str]:
+        """Clear up after interrupted runs; returns the batches whose removal was completed.
 
-    def _clear_days(self, table: str, days: list) -> None:
-        """Empty the given day partitions (null days stay in the default partition)."""
-        for d in days:
-            if d is not None:
-                self._clear_partition(table, f"day = DATE'{d.isoformat()}'")
+        A load that never reached the ledger is taken back, so its files are pending again
+        with whatever arrived since. The store has one writer at a time: call this only
+        when no other run is at work.
+        """
+        open_runs = (
+            self._read(LOG_TABLE)
+            .groupBy("run_id", "batch_id")
+            .agg(F.min(F.when(F.col("action") != DONE, F.col("action"))).alias("action"), F.count_if(F.col("action") == DONE).alias("done"))
+            .where("done = 0")
+            .collect()
+        )
+        for run in open_runs:
+            committed = self.ledger().where(F.col("batch_id") == run.batch_id).limit(1).count()
+            if run.action == REMOVE or not committed:
+                self._remove_batch(run.batch_id)
+            self.log_done(run.run_id, run.batch_id)
+        return [run.batch_id for run in open_runs if run.action == REMOVE]
+
+    def _drop_partitions(self, table: str, specs: list[str]) -> None:
+        if specs:
+            listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {listed}")
+
+    def _drop_days(self, table: str, days: list) -> None:
+        """Drop the given day partitions; None stands for the rows without a time."""
+        self._drop_partitions(table, ["day = null" if d is None else f"day = DATE'{d.isoformat()}'" for d in days])
 
     def rebuild_rollup(self, detail: DataFrame | None = None) -> None:
         """Recompute the whole rollup, from the stored partial sums or from ``detail``.
@@ -230,7 +287,7 @@ class InvoiceStore:
         totals = _totals_of_parts(parts)
         present = {r.day for r in parts.select("day").distinct().collect()}
         self._insert(totals, ROLLUP_TABLE, overwrite=True)
-        self._clear_days(ROLLUP_TABLE, [d for d in days if d not in present])
+        self._drop_days(ROLLUP_TABLE, [d for d in days if d not in present])
 
     def append_rollup(self, rows: DataFrame) -> None:
         """Append rollup rows as they are (range-append mode; not replay-safe)."""

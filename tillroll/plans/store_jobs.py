@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.values import money
 from tillroll.operators import validate
+from tillroll.operators.rollup import daily_money
 from tillroll.plans import batch
 from tillroll.plans.landing_jobs import PENDING_STAGED_SQL, landing_area, pending_typed
 from tillroll.plans.store import DETAIL_COLUMNS, ROLLUP_COLUMNS, InvoiceStore
@@ -94,7 +94,7 @@ def open_store(spark: SparkSession, tables_dir: str, purpose: str, *, ledger: bo
     if ledger:
         store.seed_ledger(read_table(spark, tables_dir, "file_ledger"))
     if rollup:
-        store.rebuild_rollup(detail)
+        store.rebuild_rollup()
     return store
 
 
@@ -144,15 +144,15 @@ def rollup_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     area = landing_area(spark, tables_dir)
     staged = validate.staged_rows(pending_typed(area)).checkpoint(eager=True)
     detail = read_table(spark, tables_dir, "invoice_detail")
-    appended = batch.refresh_preview(detail, staged, batch.APPEND_RANGE).withColumnRenamed("amount", "appended")
-    correct = batch.refresh_preview(detail, staged, batch.REPLACE_DAYS).withColumnRenamed("amount", "correct")
+    appended = batch.refresh_preview(detail, staged, batch.APPEND_RANGE, daily_money).withColumnRenamed("money", "appended")
+    correct = batch.refresh_preview(detail, staged, batch.REPLACE_DAYS, daily_money).withColumnRenamed("money", "correct")
     a, c = appended.alias("a"), correct.alias("c")
     joined = a.join(
         c,
         F.col("a.venue_id").eqNullSafe(F.col("c.venue_id")) & (F.col("a.datetime_created") == F.col("c.datetime_created")),
         "full",
     )
-    same = money(F.col("appended")) == money(F.col("correct"))
+    same = F.col("appended") == F.col("correct")
     status = (
         F.when(F.col("appended").isNotNull() & F.col("correct").isNotNull() & same, "ok")
         .when(F.col("appended").isNotNull() & F.col("correct").isNotNull(), "partial")
@@ -163,8 +163,8 @@ def rollup_drift_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(
         F.when(present_a, F.col("a.venue_id")).otherwise(F.col("c.venue_id")).alias("venue_id"),
         F.coalesce(F.col("a.datetime_created"), F.col("c.datetime_created")).alias("datetime_created"),
-        "appended",
-        "correct",
+        F.col("appended").cast("double").alias("appended"),
+        F.col("correct").cast("double").alias("correct"),
         status.alias("status"),
     )
 
@@ -198,15 +198,14 @@ def original_mode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail table after deleting the rows a predicate selects."""
     store = open_store(spark, tables_dir, "delete", ledger=False, rollup=False)
-    store.delete_detail(DELETE_PREDICATE)
+    store.delete_detail(DELETE_PREDICATE, refresh_rollup=False)
     return store.detail().select(*DETAIL_COLUMNS)
 
 
 def delete_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rollup after deleting detail rows and refreshing the days that lost rows."""
     store = open_store(spark, tables_dir, "delete-refresh", ledger=False)
-    days = store.delete_detail(DELETE_PREDICATE)
-    store.replace_rollup_days(days)
+    store.delete_detail(DELETE_PREDICATE)
     return store.rollup().select(*ROLLUP_COLUMNS)
 
 
@@ -219,13 +218,19 @@ def latest_batch(detail: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def back_out_latest(store: InvoiceStore) -> None:
+    """Remove the latest batch; a removal that was interrupted is completed instead."""
+    if store.settle_open_batches():
+        return
+    target = latest_batch(store.detail(), store.ledger()).first()
+    if target is not None and target.batch_id is not None:
+        store.delete_batch(target.batch_id)
+
+
 def backout_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rollup after removing the latest batch's rows and ledger entries."""
     store = open_store(spark, tables_dir, "backout")
-    target = latest_batch(store.detail(), store.ledger()).first()
-    if target is not None and target.batch_id is not None:
-        days = store.delete_batch(target.batch_id)
-        store.replace_rollup_days(days)
+    back_out_latest(store)
     return store.rollup().select(*ROLLUP_COLUMNS)
 
 

@@ -19,7 +19,7 @@ AMOUNT_LIMIT = 10**14
 MONEY = T.DecimalType(38, AMOUNT_SCALE)
 
 # Landing file names the job reads: /landing/<team>/invoices_<8 digits>.csv.
-ELIGIBLE_PATH_PATTERN = r"^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)$"
+ELIGIBLE_PATH_PATTERN = r"^/landing/([^/]+)/(invoices_[0-9]{8}\.csv)\z"
 
 # Header names of the invoice fields; the money column is `total`, else `amount`.
 VENUE_FIELD = "venue_id"

@@ -130,7 +130,7 @@ def file_layouts(area: LandingArea, files: DataFrame | None = None) -> DataFrame
     files = area.manifest if files is None else files
     return (
         area.lines.where(F.col("line_no") == 1)
-        .join(area.per_file(files.select("file_id", "path")), "file_id")
+        .join(files.select("file_id", "path"), "file_id")
         .select("file_id", "path", *header_layout(F.col("text")))
     )
 
@@ -139,21 +139,19 @@ def file_headers(area: LandingArea) -> DataFrame:
     """Header drift report: positions of the invoice fields in each eligible file."""
     known = [c for c in ("venue_pos", "invoice_pos", "time_pos", "amount_pos")]
     matched = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in known), F.lit(0))
-    # total and amount both present: the unused one is an extra column too.
-    both_money = F.array_contains("names", "total") & F.array_contains("names", "amount")
     return file_layouts(area).select(
         "file_id",
         "header",
         "n_columns",
         *known,
-        (F.col("n_columns") - matched - F.when(both_money, 1).otherwise(0)).cast("int").alias("extra_columns"),
+        (F.col("n_columns") - matched).cast("int").alias("extra_columns"),
     )
 
 
 def data_lines(area: LandingArea, layouts: DataFrame) -> DataFrame:
     """Non-empty lines after the header, joined to their file's layout, fields split."""
     lines = spread_for_cpu(area.lines.where((F.col("line_no") > 1) & (F.col("text") != "")))
-    return split_fields(lines.join(area.per_file(layouts), "file_id"))
+    return split_fields(lines.join(layouts, "file_id"))
 
 
 def split_fields(lines: DataFrame) -> DataFrame:

@@ -17,11 +17,10 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import ELIGIBLE_PATH_PATTERN
-from tillroll.sources.tables import bounded_broadcast
 
 IDENTITY = ["path", "size_bytes", "modified_at"]
 
@@ -57,12 +56,7 @@ def ledger_identities(ledger: DataFrame) -> DataFrame:
 
 @dataclass
 class LandingArea:
-    """A landing listing with its content and the ledger of consumed files.
-
-    Per-file frames (manifest, headers, pending) have at most one row per
-    eligible file; that count is taken once and decides whether they are
-    broadcast into the joins with the large line table.
-    """
+    """A landing listing with its content and the ledger of consumed files."""
 
     files: DataFrame
     lines: DataFrame
@@ -72,19 +66,11 @@ class LandingArea:
     def manifest(self) -> DataFrame:
         return landing_manifest(self.files)
 
-    @cached_property
-    def eligible_count(self) -> int:
-        return self.manifest.count()
-
-    def per_file(self, df: DataFrame) -> DataFrame:
-        """Mark a frame with at most one row per eligible file for broadcasting."""
-        return bounded_broadcast(df, self.eligible_count)
-
     @cached_property
     def listed_ledger(self) -> DataFrame:
         """Ledger rows whose path is in the current listing (the rest cannot match)."""
         ledger = self.ledger if self.ledger is not None else _empty_ledger(self.files)
-        paths = self.per_file(self.manifest.select("path"))
+        paths = self.manifest.select("path")
         return ledger.join(paths, "path", "left_semi")
 
     @cached_property
@@ -173,8 +159,8 @@ def archive_plan(area: LandingArea, pending: DataFrame | None = None) -> DataFra
     )
     return (
         area.files.select("file_id", "path")
-        .join(area.per_file(consumed), "file_id", "left")
-        .join(area.per_file(area.manifest.select("file_id", "team", "file_name")), "file_id", "left")
+        .join(consumed, "file_id", "left")
+        .join(area.manifest.select("file_id", "team", "file_name"), "file_id", "left")
         .select(
             "file_id",
             "path",
@@ -194,7 +180,7 @@ def team_delivery_report(area: LandingArea) -> DataFrame:
     """
     first_lines = (
         area.lines.where(F.col("line_no") == 1)
-        .join(area.per_file(area.manifest.select("file_id")), "file_id", "left_semi")
+        .join(area.manifest.select("file_id"), "file_id", "left_semi")
         .select("file_id", (F.octet_length("text") + 1).alias("first_line_bytes"))
     )
     eligible = (
@@ -212,7 +198,7 @@ def team_delivery_report(area: LandingArea) -> DataFrame:
     return (
         area.files.select("file_id", team_of(F.col("path")).alias("team"))
         .where(F.col("team").isNotNull())
-        .join(area.per_file(eligible), "file_id", "left")
+        .join(eligible, "file_id", "left")
         .groupBy("team")
         .agg(
             F.count(F.lit(1)).alias("files"),
@@ -232,32 +218,36 @@ def team_delivery_report(area: LandingArea) -> DataFrame:
 def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> LandingArea:
     """Listing and lines of a real landing folder (all files below it).
 
-    Each file is read by the binary-file source and split into numbered lines
-    on the executors. A landing file is one team's daily delivery, so a file
-    is a bounded unit of work; lines keep the layout of ``landing_lines``.
-    Spark's file scans skip zero-byte files, so empty deliveries are not
-    listed; they hold no rows, and only file counts in reports miss them.
+    Large files are read in several splits. A line's number is its place in its split
+    plus the lines of the file's earlier splits. Lines end in a newline, with or without
+    a carriage return before it. Spark's file scans skip zero-byte files, so empty
+    deliveries are not listed; they hold no rows, and only file counts in reports miss them.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-    )
+
+    def source(kind: str) -> DataFrameReader:
+        return spark.read.format(kind).option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+
     inner = re.escape(folder.removeprefix("file:").strip("/"))
     rel = F.regexp_extract(F.col("path"), rf"^(?:file:)?/*{inner}(/.*)$", 1)
-    listed = raw.select(
-        F.xxhash64("path").alias("file_id"),
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+    files = source("binaryFile").load(folder).select(
+        file_id,
         F.concat(F.lit("/landing"), rel).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
     )
-    text = F.decode(F.col("content"), "UTF-8")
-    body = F.regexp_replace(text, r"\n$", "")
-    lines = listed.where(F.col("size_bytes") > 0).select(
-        "file_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "text")
-    ).select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
-    files = listed.drop("content")
+    rows = source("text").option("lineSep", "\n").load(folder).select(
+        file_id,
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    )
+    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        rows.groupBy("file_id", "split")
+        .agg(F.min("row").alias("first"), F.count("*").alias("n"))
+        .select("file_id", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    )
+    line_no = (F.col("row") - F.col("first") + F.col("before") + 1).cast("int")
+    lines = rows.join(splits, ["file_id", "split"]).select("file_id", line_no.alias("line_no"), "text")
     return LandingArea(files=files, lines=lines)
-

@@ -1,14 +1,8 @@
-"""Reading the stored input tables and sizing the joins against them."""
+"""Reading the stored input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest per-file table (one row per landing file) that is shipped whole to
-# every executor. A landing listing holds a few files per team and day; past
-# this bound the joins fall back to shuffles planned by adaptive execution.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,11 +10,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, row_bound: int) -> DataFrame:
-    """Broadcast ``df`` when its proven row bound is small enough, else leave it to a shuffle."""
-    return F.broadcast(df) if row_bound <= MAX_BROADCAST_ROWS else df
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a CPU-heavy input over all cores when its scan yields fewer splits.
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.csv_text import unix_lines
 from tillroll.functions.values import midnight, money
 from tillroll.operators import validate
 from tillroll.plans import batch
@@ -43,19 +44,17 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 TOTALS_SCHEMA = "venue_id string, datetime_created timestamp_ntz, amount double, day date"
 
 
-def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 4) -> DataFrame:
+def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of eligible landing files: ``file_id, path, size_bytes, modified_at, content``.
 
     ``path`` is given relative to the landing folder as ``/landing/<team>/<name>``,
-    the form the ledger records.
+    the form the ledger records. A trigger takes every file that has arrived, unless
+    ``files_per_trigger`` sets a limit.
     """
-    raw = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")
-        .load(f"{landing_dir.rstrip('/')}/{ELIGIBLE_GLOB}")
-    )
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.load(f"{landing_dir.rstrip('/')}/{ELIGIBLE_GLOB}")
     inner = re.escape(landing_dir.removeprefix("file:").strip("/"))
     rel = F.regexp_extract(F.col("path"), rf"^(?:file:)?/*{inner}(/.*)$", 1)
     path = F.concat(F.lit("/landing"), rel)
@@ -65,7 +64,7 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
             path.alias("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.decode(F.col("content"), "UTF-8").alias("content"),
+            unix_lines(F.decode(F.col("content"), "UTF-8")).alias("content"),
         )
         .where(F.col("path").rlike(ELIGIBLE_PATH_PATTERN))
     )
@@ -86,6 +85,7 @@ def ingest_micro_batch(store: InvoiceStore, **options):
 
     def ingest(files: DataFrame, epoch_id: int) -> None:
         files = files.checkpoint(eager=True)
+        store.settle_open_batches()
         area = area_of_files(files, store.ledger())
         batch.run_batch(store, area, on_error=batch.QUARANTINE, **options)
 
@@ -98,7 +98,7 @@ def start_ingest(
     store: InvoiceStore,
     checkpoint_location: str,
     *,
-    files_per_trigger: int = 4,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
@@ -167,7 +167,7 @@ def start_running_totals(
     table_path: str,
     checkpoint_location: str,
     *,
-    files_per_trigger: int = 4,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
