@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import reports, rollup, timeline
+from tillroll.operators import corrections, reports, rollup, timeline
 from tillroll.sources.tables import read_table
 
 # Fixed bounds of the detail range selection (zone-free, both inclusive).
@@ -204,3 +204,15 @@ def sql_range_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 def venue_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-venue weekly totals for the teams' weekly report."""
     return reports.venue_weekly_totals(_detail(spark, tables_dir))
+
+
+def venue_opening_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venues with invoices from before they opened."""
+    return corrections.venue_opening_gaps(_detail(spark, tables_dir), read_table(spark, tables_dir, "venues"))
+
+
+def restated_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venues whose February total changed after the report of 3 March 2025."""
+    ledger = read_table(spark, tables_dir, "file_ledger")
+    reported_at = dt.datetime(2025, 3, 3, 12)
+    return corrections.restated_totals(_detail(spark, tables_dir), ledger, dt.date(2025, 2, 1), reported_at)

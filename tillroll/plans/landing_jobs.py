@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import day_of
-from tillroll.operators import validate
+from tillroll.operators import corrections, validate
 from tillroll.sources import csv_lines, landing
 from tillroll.sources.landing import LandingArea
 from tillroll.sources.tables import read_table
@@ -353,3 +353,9 @@ def reject_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("team", "reason")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_id").alias("files"))
     )
+
+
+def missing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a team delivered no file."""
+    files, ledger = (read_table(spark, tables_dir, name) for name in ("landing_files", "file_ledger"))
+    return corrections.missing_deliveries(files, ledger)

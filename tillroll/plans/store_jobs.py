@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import validate
+from tillroll.operators import corrections, validate
 from tillroll.operators.rollup import daily_money
 from tillroll.plans import batch
 from tillroll.plans.landing_jobs import PENDING_STAGED_SQL, landing_area, pending_typed
@@ -327,3 +327,26 @@ def consume_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     if first.batch_id is None:
         return store.ledger().where(F.lit(False)).select("path", "size_bytes", "modified_at", "batch_id")
     return store.ledger().where(F.col("batch_id") == first.batch_id).select("path", "size_bytes", "modified_at", "batch_id")
+
+
+def _with_rollup(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """Store corrected detail rows together with their rollup; returns the rows as written."""
+    written = new_work_area(spark, f"{purpose}-rows")
+    rows.write.parquet(written)
+    rows = spark.read.parquet(written)
+    store = InvoiceStore(spark, f"tillroll_{uuid.uuid4().hex[:12]}", new_work_area(spark, purpose)).create_tables()
+    store.seed_detail(rows.select(*DETAIL_COLUMNS))
+    store.rebuild_rollup()
+    return rows
+
+
+def settle_resent_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail table with one current row for each invoice, and a rollup of those rows."""
+    detail, ledger = (read_table(spark, tables_dir, name) for name in ("invoice_detail", "file_ledger"))
+    return _with_rollup(spark, corrections.settle_resent(detail, ledger), "settle")
+
+
+def repair_venue_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detail table with venue codes as the directory has them, and a rollup of those rows."""
+    detail, venues = (read_table(spark, tables_dir, name) for name in ("invoice_detail", "venues"))
+    return _with_rollup(spark, corrections.repair_venue_codes(detail, venues), "repair")
