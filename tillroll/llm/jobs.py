@@ -98,10 +98,16 @@ def documents_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     return site_lines.remove_site_lines(docs)
 
 
-def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents drawn to resemble those labelled as good, as large a share as is labelled so."""
+def resampled_documents(spark: SparkSession, folder: str, target_docs: int = 200_000) -> DataFrame:
+    """Documents drawn to resemble those labelled as good, as large a share as is labelled so.
+
+    The model of the good texts is fitted on about ``target_docs`` of them at most, chosen by a
+    hash of their doc_id. Their ids are few enough to go to every task, so no text is shuffled.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    target = docs.join(labels.where("quality = 1"), "doc_id", "left_semi")
-    return resampling.resample(docs, target, share)
+    share, good = labels.agg(F.avg("quality"), F.count_if(F.col("quality") == 1)).first()
+    part = min(1.0, target_docs / max(1, good))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003
+    target = docs.join(F.broadcast(labels.where((F.col("quality") == 1) & chosen)), "doc_id", "left_semi")
+    return resampling.resample(docs, target, share or 0.0)
