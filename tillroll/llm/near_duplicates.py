@@ -28,7 +28,7 @@ from tillroll import session
 from tillroll.llm.words import shingle_set
 
 SKETCH_SIZE = 64
-# Listed values of a set larger than its sketch. Of 64 retained values, 24 or more
+# Listed values of a set if it or a similar one can be larger than its sketch. Of 64 retained values, 24 or more
 # differ between two sets of similarity 0.8 in fewer than one pair in 1,000.
 LISTED_VALUES = 24
 
@@ -174,7 +174,8 @@ def _links(
 ) -> DataFrame:
     """Confirmed links ``a``, ``b`` that connect all similar nodes, directly or through others."""
     whole = _misses(F.col("n"), F.col("n") * min_percent / 100, min_percent) + 1
-    rarest = F.when(F.col("n") <= sketch_size, whole).otherwise(F.lit(listed_values))
+    # Only where the sketch of every similar set is that whole set do the fewest values do.
+    rarest = F.when(F.col("n") * 100 <= sketch_size * min_percent, whole).otherwise(F.lit(listed_values))
     lists = _stored(_rare_values(nodes.withColumnRenamed("sketch", "values"), rarest), "rare-values")
     sketches = _stored(nodes.join(lists.select("node"), "node", "left_semi").select("node", "sketch"), "candidates")
 
