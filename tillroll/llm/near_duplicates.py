@@ -28,9 +28,11 @@ from tillroll import session
 from tillroll.llm.words import shingle_set
 
 SKETCH_SIZE = 64
-# Listed values of a set if it or a similar one can be larger than its sketch. Of 64 retained values, 24 or more
-# differ between two sets of similarity 0.8 in fewer than one pair in 1,000.
-LISTED_VALUES = 24
+# Listed values of a set if it or a similar one can be larger than its sketch. Of 64 retained values, 32 or more
+# differ between two sets of similarity 0.8 in about one pair in 10 million.
+LISTED_VALUES = 32
+# A pair whose sketches estimate a similarity this many standard errors too low is not compared in full.
+SURE_ERRORS = 6
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -238,11 +240,11 @@ def _confirmed(
 ) -> DataFrame:
     """The pairs ``a``, ``b`` whose full shingle sets are similar enough.
 
-    Pairs whose union sketch estimates a similarity more than four standard errors
-    below the threshold are left out before the full sets are fetched.
+    Pairs whose union sketch estimates a similarity more than ``SURE_ERRORS`` standard
+    errors below the threshold are left out before the full sets are fetched.
     """
     share = min_percent / 100
-    least = share - 4 * math.sqrt(share * (1 - share) / sketch_size)
+    least = share - SURE_ERRORS * math.sqrt(share * (1 - share) / sketch_size)
     likely = (
         pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("s")), "a")
         .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("t")), "b")
