@@ -40,22 +40,27 @@ SEQUENCES_PER_TASK = 1 << 36
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Encoder for a byte-level BPE vocabulary file of the tokenizers library.
 
-    Gives the same ids in a fraction of the time. Strings of special tokens in a text
-    are ordinary text. In such a file, printable Latin-1 characters stand for their own
-    bytes, and the characters from code point 256 on for the other bytes in order.
+    Gives the same ids in a fraction of the time. In such a file, printable Latin-1
+    characters stand for their own bytes, and the characters from code point 256 on for
+    the other bytes in order.
     """
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte = {chr(b): b for b in plain}
     byte |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in plain)}
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
-    special = {token["content"] for token in settings["added_tokens"]}
+    special = {token["content"]: token["id"] for token in settings["added_tokens"]}
     ranks = {
         bytes(byte[c] for c in token): rank
         for token, rank in settings["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text; a special token's string in it gives that token's id."""
+    return encoding.encode(text, allowed_special="all")
 
 
 class Rooms:
@@ -134,7 +139,7 @@ def _packer(vocabulary: str, size: int, end_id: int, group_tokens: int):
         group, tokens = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*token_ids(encoding, text or ""), end_id], "<u4")
                 group.append((None if pd.isna(doc_id) else int(doc_id), ids))
                 tokens += len(ids)
                 if tokens >= group_tokens:
