@@ -30,39 +30,68 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(counted.where(F.col("sites") >= min_sites).select("line"))
 
 
+def copied_lines(found: DataFrame, min_neighbours: int) -> DataFrame:
+    """The ``line`` keys that belong to a copied text, of distinct rows ``text_key``, ``line``, ``before``, ``after``.
+
+    Boilerplate stands beside many different lines. A line of a copied text has the same
+    neighbour in most texts, or few neighbours at all.
+    """
+    beside = found.select("line", F.posexplode(F.array("before", "after")).alias("side", "neighbour"))
+    uses = beside.groupBy("line", "side", "neighbour").agg(F.count("*").alias("uses"))
+    real = F.col("neighbour").isNotNull()
+    lines = uses.groupBy("line").agg(
+        F.max(F.when(real, F.col("uses"))).alias("most"),
+        F.count_if(real).alias("neighbours"),
+        (F.sum("uses") / 2).alias("texts"),
+    )
+    return lines.where((F.col("neighbours") < min_neighbours) | (F.col("most") * 2 > F.col("texts"))).select("line")
+
+
 def remove_site_lines(docs: DataFrame, min_sites: int = 10, most_share: float = 0.5) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` different sources have.
 
     Takes ``text`` and ``source``; a null source counts as one site. Lines are compared
     without spaces around them, and blank lines stay. Adds ``removed_lines``, the number of
-    lines taken out, and replaces a column of that name. A text that would lose more than
-    ``most_share`` of its characters is a copy of another rather than a text with
-    boilerplate, and stays whole. Every row is returned; null and empty texts stay as they are.
+    lines taken out, and replaces a column of that name. A text stays whole if it is a copy of
+    another rather than a text with boilerplate: if more than ``most_share`` of its characters
+    are in such lines that stand beside the same lines elsewhere, or if it has no other lines.
+    Every row is returned; null and empty texts stay as they are.
     """
     split = F.split("text", "\n")
     keyed = docs.withColumn("removed_lines", F.xxhash64("text"))
+    keys = F.transform(F.filter(split, lambda line: F.trim(line) > ""), _key)
+    no_key = F.array(F.lit(None).cast("long"))
     lines = keyed.select(
         F.col("removed_lines").alias("text_key"),
         F.coalesce("source", F.lit("")).alias("site"),
-        F.explode(split).alias("words"),
-    ).where("trim(words) > ''")
-    lines = lines.select("text_key", "site", _key(F.col("words")).alias("line"))
+        F.inline(
+            F.arrays_zip(
+                keys.alias("line"),
+                F.concat(no_key, keys).alias("before"),
+                F.slice(keys, 2, F.greatest(F.size(keys), F.lit(0))).alias("after"),
+            )
+        ).alias("line", "before", "after"),
+    ).where("line is not null")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
+    found = lines.drop("site").join(widespread, "line").distinct().checkpoint()
+    copied = copied_lines(found, min_sites).withColumn("copied", F.col("line"))
     affected = (
-        lines.select("text_key", "line")
-        .join(widespread, "line")
+        found.join(copied, "line", "left")
         .groupBy("text_key")
-        .agg(F.collect_set("line").alias("lines"))
-        .select(F.struct("text_key", "lines").alias("removed_lines_found"))
+        .agg(F.collect_set("line").alias("lines"), F.collect_set("copied").alias("copied"))
+        .select(F.struct("text_key", "lines", "copied").alias("removed_lines_found"))
     )
     joined = keyed.join(affected, F.col("removed_lines") == F.col("removed_lines_found.text_key"), "left")
-    listed = F.col("removed_lines_found.lines")
-    left = F.filter(split, lambda line: ~F.array_contains(listed, _key(line)))
-    shorter = F.array_join(left, "\n")
-    enough = F.char_length(shorter) >= F.char_length("text") * (1 - most_share)
-    change = F.when(listed.isNotNull() & enough, F.struct(shorter.alias("text"), (F.size(split) - F.size(left)).alias("n")))
+
+    def without(listed: str) -> Column:
+        return F.filter(split, lambda line: ~F.array_contains(F.col(f"removed_lines_found.{listed}"), _key(line)))
+
+    left = without("lines")
+    uncopied = F.char_length(F.array_join(without("copied"), "\n"))
+    cleaned = F.exists(left, lambda line: F.trim(line) > "") & (uncopied >= F.char_length("text") * (1 - most_share))
+    change = F.struct(F.array_join(left, "\n").alias("text"), (F.size(split) - F.size(left)).alias("n"))
     return (
-        joined.withColumn("removed_lines_found", change)
+        joined.withColumn("removed_lines_found", F.when(F.col("removed_lines_found").isNotNull() & cleaned, change))
         .withColumn("text", F.coalesce("removed_lines_found.text", "text"))
         .withColumn("removed_lines", F.coalesce("removed_lines_found.n", F.lit(0)))
         .drop("removed_lines_found")
