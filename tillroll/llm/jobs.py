@@ -15,6 +15,7 @@ from tillroll.llm import (
     resampling,
     secret_scan,
     site_lines,
+    subword_scores,
     toxicity,
 )
 
@@ -111,3 +112,17 @@ def resampled_documents(spark: SparkSession, folder: str, target_docs: int = 200
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003
     target = docs.join(F.broadcast(labels.where((F.col("quality") == 1) & chosen)), "doc_id", "left_semi")
     return resampling.resample(docs, target, share or 0.0)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under word counts and under subword pieces.
+
+    A seventh of the documents is held out from training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = subword_scores.score_texts(docs, pieces, trains=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
