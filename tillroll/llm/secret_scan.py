@@ -80,24 +80,79 @@ def fit_random_strings(samples: DataFrame) -> RandomStrings:
     return RandomStrings(tuple(math.log(r / o) for r, o in zip(random, ordinary, strict=True)))
 
 
-def _spans(text: Column, pattern: str, found: Column, kind: int) -> Column:
-    """Where the matches ``found`` of a pattern lie: structs of start, kind, end and match.
+SPAN = "struct<start:int,kind:int,end:int,match:string>"
+# Spans that a fold gathers in one array: appending copies it, so long ones are made of parts.
+PART = 200
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value evaluated once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _folded(items: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``items`` into structs whose field ``spans`` holds what a part of them adds.
+
+    ``add`` takes such a struct and an item; each part begins with the last one's other fields.
+    """
+
+    def in_parts(all_items: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(all_items) / PART).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(all_items, i * PART + 1, PART))
+
+    parts = _with_value(items, in_parts)
+
+    def add_part(folded: Column, part: Column) -> Column:
+        begin = F.element_at(folded, -1).withField("spans", F.array().cast(f"array<{SPAN}>"))
+        return F.concat(folded, F.array(F.aggregate(part, begin, add)))
+
+    return F.aggregate(parts, F.array(start.withField("spans", F.array().cast(f"array<{SPAN}>"))), add_part)
+
+
+def _spans(text: Column, pattern: str, kind: int) -> Column:
+    """Where the matches of a pattern lie: structs of start, kind, end and match.
 
     The text between matches, which ``split`` gives, and the matches alternate.
     """
-    between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-    def add(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.char_length(F.get(between, i))
-        match = F.get(found, i)
-        end = begin + F.char_length(match)
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match.alias("match"))
+    between = F.split(text, pattern, -1).alias("between")
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
+    steps = F.filter(F.arrays_zip(between, found), lambda step: step["match"].isNotNull())
+
+    def add(state: Column, step: Column) -> Column:
+        begin = state["at"] + F.char_length(step["between"])
+        end = begin + F.char_length(step["match"])
+        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), step["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(empty)
+    return F.flatten(_folded(steps, F.struct(F.lit(0).alias("at")), add)["spans"])
+
+
+def _without_overlaps(spans: Column, random: int) -> Column:
+    """Sorted spans without those of kind ``random`` that overlap one of another kind.
+
+    Random spans don't overlap each other. Each is held back until the next span shows that it may stay.
+    """
+    none = F.lit(None).cast(SPAN)
+
+    def add(state: Column, span: Column) -> Column:
+        def added(end: Column, held: Column, *more: Column) -> Column:
+            spans = F.concat(state["spans"], *more)
+            return F.struct(end.alias("end"), held.alias("held"), spans.alias("spans"))
+
+        free = F.array_compact(F.array(state["held"]))
+        clear = F.filter(free, lambda held: held["end"] <= span["start"])
+        fixed = added(F.greatest(state["end"], span["end"]), none, clear, F.array(span))
+        return (
+            F.when(span["kind"] != random, fixed)
+            .when(span["start"] >= state["end"], added(state["end"], span, free))
+            .otherwise(added(state["end"], state["held"]))
+        )
+
+    folded = _folded(spans, F.struct(F.lit(0).alias("end"), none.alias("held")), add)
+    return _with_value(
+        folded,
+        lambda parts: F.concat(F.flatten(parts["spans"]), F.array_compact(F.array(F.element_at(parts, -1)["held"]))),
+    )
 
 
 def _long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
@@ -108,7 +163,7 @@ def pattern_spans(text: Column) -> Column:
     """All pattern matches of a text that are long enough, by start and then by kind."""
     kinds = []
     for kind, (_, pattern, group, least) in enumerate(PATTERNS):
-        spans = _spans(text, pattern, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), kind)
+        spans = _spans(text, pattern, kind)
         kinds.append(F.filter(spans, _long_enough(pattern, group, least)))
     return F.array_sort(F.concat(*kinds))
 
@@ -143,11 +198,6 @@ def find_secrets(docs: DataFrame, model: RandomStrings, least_score: float = 0.5
     likely = F.exists(tokens, lambda token: model.score(token) >= least_score)
     found = docs.withColumn("secrets", F.struct(pattern_spans(text).alias("fixed"), likely.alias("likely")))
     fixed = F.col("secrets.fixed")
-    random = F.filter(
-        _spans(text, TOKEN, tokens, len(PATTERNS)),
-        lambda t: (model.score(t["match"]) >= least_score)
-        & ~F.exists(fixed, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-    )
-    return found.withColumn(
-        "secrets", F.when(F.col("secrets.likely"), F.array_sort(F.concat(fixed, random))).otherwise(fixed)
-    )
+    random = F.filter(_spans(text, TOKEN, len(PATTERNS)), lambda t: model.score(t["match"]) >= least_score)
+    both = _without_overlaps(F.array_sort(F.concat(fixed, random)), len(PATTERNS))
+    return found.withColumn("secrets", F.when(F.col("secrets.likely"), both).otherwise(fixed))
