@@ -203,19 +203,21 @@ def fit_words(
     return model
 
 
-def fit_toxicity(labelled: DataFrame, sample_docs: int = 3_000) -> ToxicityModel:
-    """Fit a model on ``text`` and ``toxic`` (0 or 1) of at most ``sample_docs`` rows of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = 3_000) -> ToxicityModel:
+    """Fit a model on the ``text`` of ``docs`` that ``labels`` marks as ``toxic`` (0 or 1).
 
-    Rows are chosen by a hash of their text. The number of uses of each distinct word
-    of the sample comes to the driver, so the bound also limits the driver's memory.
+    Both have ``doc_id``. About ``sample_docs`` labels of each kind are chosen by a hash of
+    their doc_id. These are few enough to go to every task, so no text is shuffled to find
+    its label. The number of uses of each distinct word of the sample comes to the driver,
+    so the bound also limits the driver's memory.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(
-        "toxic", "text", F.xxhash64("text").alias("draw")
-    )
-    cuts = rows.groupBy("toxic").agg(F.count("*").alias("rows"))
-    share = F.least(F.lit(1.0), sample_docs / F.col("rows"))
-    drawn = rows.join(F.broadcast(cuts), "toxic").where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003)
-    drawn = drawn.select("toxic", "text").persist()
+    rows = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    counts = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    share = F.lit(0.0)
+    for toxic, count in counts.items():
+        share = F.when(F.col("toxic") == toxic, min(1.0, sample_docs / count)).otherwise(share)
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    drawn = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("toxic", "text").persist()
     words = drawn.select("toxic", F.split(F.lower("text"), r"[\x20\t-\r]+").alias("words"))
     # The word before tells uses apart, so that copies of a text count once.
     pairs = F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))
@@ -229,8 +231,7 @@ def fit_toxicity(labelled: DataFrame, sample_docs: int = 3_000) -> ToxicityModel
     seen = margins.groupBy("toxic", "margin").count().toPandas().astype(float)
     drawn.unpersist()
     # Each label counts for all its rows, not only for those drawn.
-    rows = seen["toxic"].map({float(row["toxic"]): row["rows"] for row in cuts.collect()})
-    seen["count"] *= rows / seen.groupby("toxic")["count"].transform("sum")
+    seen["count"] *= seen["toxic"].map(counts) / seen.groupby("toxic")["count"].transform("sum")
     return _calibrated(model, seen)
 
 
