@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock UTC timestamps, adaptive execution
 # for skewed keys and small shuffles, and dynamic partition overwrite so a
-# refresh replaces only the days it recomputes.
+# refresh replaces only the days it recomputes. Long texts go to Python workers in
+# small batches, which bounds the memory of both sides.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
