@@ -154,10 +154,15 @@ class Repair:
                         spent, node = self.best[last]
                         if after == initial:
                             self._offer(best, after, spent + cost + COSTS[KEEP], node, KEEP)
-                        if after in ROLES:
+                        elif after in ROLES:
                             self._offer(best, after, spent + cost + COSTS[REROLE], node, REROLE)
         self.best = best
         self._insert()
+        # What can follow no turn or a system turn can follow an answer for little more.
+        with_answer = best["a"][0]
+        for last, more in (("", COSTS[DELETE]), ("s", 0)):
+            if last in best and best[last][0] > with_answer + more:
+                del best[last]
 
     def _edits(self, letters: str) -> Iterator[tuple]:
         """Rows of settled edits, which use up the turns that they are about."""
@@ -182,11 +187,6 @@ class Repair:
         """Edits that every repair still in question begins with, once many turns are open."""
         if len(self.open) < self.most_open:
             return
-        with_answer = self.best["a"][0]
-        # What can follow no turn or a system turn can follow an answer for little more.
-        for last, more in (("", COSTS[DELETE]), ("s", 0)):
-            if last in self.best and self.best[last][0] > with_answer + more:
-                del self.best[last]
         nodes = [node for _, node in self.best.values()]
         prefix = nodes[0]
         for node in nodes[1:]:

@@ -1,11 +1,10 @@
 """Probability of texts under a unigram model of subword pieces, over all segmentations.
 
 A word can be cut into the pieces of a vocabulary in many ways; its probability is the sum
-over all of them, found by a recursion over the word's bytes. Pieces first get weights
-from the order of the vocabulary's own scores. Then their uses are counted in the distinct
-words of the training texts, each segmentation counted by its share of the word's
-probability, and the counts become the new weights. The training texts' words are pieces
-too, by their own counts, less a discount that leaves room for the words spelled in others.
+over all of them, found by a recursion over the word's bytes. A piece's weight comes from
+the order of the vocabulary's own scores and from how often the vocabulary's own cuts of
+the training texts' distinct words use it. The training texts' words are pieces too, by
+their own counts, less a discount that leaves room for the words spelled in others.
 
 As most words occur again and again, each distinct word is worked on once. A text's
 score is the sum over its words: frequent words are few and go to every task, the others
@@ -15,7 +14,7 @@ are looked up by a join.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,30 +24,37 @@ from pyspark.sql import functions as F
 
 from tillroll import session
 
-ROUNDS = 2
 # Words that make up at least this part of all tokens go to every task: at most as many as its inverse.
 FREQUENT_PART = 1 / 500_000
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
-CHUNK_ROWS = 100_000
+CHUNK_WORDS = 100_000
 # The end of a text, among its words: none can hold a line end.
 END = b"\n"
 
 
-def vocabulary_pieces(path: str) -> dict[bytes, float]:
-    """Pieces of a ``sentencepiece`` vocabulary with weights that fall with the rank of their scores.
+def _piece_bytes(model: sentencepiece.SentencePieceProcessor, number: int) -> bytes:
+    """A piece as it stands in texts; a space stands for the start of a word."""
+    piece = model.id_to_piece(number)
+    return bytes([int(piece[3:-1], 16)]) if model.is_byte(number) else piece.replace("▁", " ").encode()
 
-    A space stands for the start of a word. Every single byte is a piece, so all texts can be cut.
+
+def piece_weights(model: sentencepiece.SentencePieceProcessor, uses: dict[int, int]) -> dict[bytes, float]:
+    """Weights of a vocabulary's pieces by their ``uses``, and as if each had been used once more on average.
+
+    That share falls with the rank of the vocabulary's scores. Every single byte is a piece,
+    so all texts can be cut.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    plain.sort(key=lambda i: -model.get_score(i))
-    pieces = [model.id_to_piece(i).replace("▁", " ").encode() for i in plain]
-    pieces += [bytes([value]) for value in range(256)]
-    ranked = dict.fromkeys(piece for piece in pieces if b" " not in piece[1:])
-    weights = {piece: 1 / (10 + rank) for rank, piece in enumerate(ranked)}
-    total = sum(weights.values())
-    return {piece: weight / total for piece, weight in weights.items()}
+    plain = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i))]
+    counts = Counter()
+    for number in plain:
+        counts[_piece_bytes(model, number)] += uses.get(number, 0)
+    plain.sort(key=lambda i: (model.is_byte(i), -model.get_score(i)))
+    ranked = dict.fromkeys([_piece_bytes(model, i) for i in plain] + [bytes([value]) for value in range(256)])
+    shares = {piece: 1 / (10 + rank) for rank, piece in enumerate(ranked) if b" " not in piece[1:]}
+    scale = len(shares) / sum(shares.values())
+    total = sum(counts[piece] for piece in shares) + len(shares)
+    return {piece: (counts[piece] + share * scale) / total for piece, share in shares.items()}
 
 
 class Lattice:
@@ -58,33 +64,18 @@ class Lattice:
         self.logs = {piece: math.log(weight) for piece, weight in weights.items()}
         self.longest = max(map(len, weights))
 
-    def log_sums(self, word: bytes) -> tuple[list[float], list[list[tuple[int, bytes, float]]]]:
-        """For each length, the log probability of that much of a word, and the last pieces it can have."""
-        get, longest, sums, steps = self.logs.get, self.longest, [0.0], [[]]
+    def log10(self, word: bytes) -> float:
+        """Log probability of a word, summed over its segmentations."""
+        get, longest, sums = self.logs.get, self.longest, [0.0]
         for end in range(1, len(word) + 1):
             last = []
             for start in range(max(0, end - longest), end):
                 log = get(word[start:end])
                 if log is not None:
-                    last.append((start, word[start:end], sums[start] + log))
-            most = max(log for _, _, log in last)
-            sums.append(most + math.log(sum(math.exp(log - most) for _, _, log in last)))
-            steps.append(last)
-        return sums, steps
-
-    def log10(self, word: bytes) -> float:
-        return self.log_sums(word)[0][-1] / math.log(10)
-
-    def count(self, word: bytes, uses: dict[bytes, float]) -> None:
-        """Add the expected uses of each piece in a word."""
-        sums, steps = self.log_sums(word)
-        reached = [0.0] * len(word) + [1.0]
-        for end in range(len(word), 0, -1):
-            if reached[end]:
-                for start, piece, log in steps[end]:
-                    share = reached[end] * math.exp(log - sums[end])
-                    reached[start] += share
-                    uses[piece] += share
+                    last.append(sums[start] + log)
+            most = max(last)
+            sums.append(most + math.log(sum([math.exp(log - most) for log in last])) if len(last) > 1 else most)
+        return sums[-1] / math.log(10)
 
 
 def text_words(text: bytes | None) -> list[bytes]:
@@ -93,24 +84,25 @@ def text_words(text: bytes | None) -> list[bytes]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, learnt = Counter(), Counter()
+    learnt, others = Counter(), Counter()
 
     def counted() -> pa.RecordBatch:
-        counts = [pa.array(seen.keys(), pa.binary()), pa.array(seen.values()), pa.array([learnt[word] for word in seen])]
-        batch = pa.RecordBatch.from_arrays(counts, ["word", "seen", "count"])
-        seen.clear()
+        words = learnt.keys() | others.keys()
+        counts = [
+            pa.array(words, pa.binary()),
+            pa.array([learnt[word] + others[word] for word in words], pa.int64()),
+            pa.array([learnt[word] for word in words], pa.int64()),
+        ]
         learnt.clear()
-        return batch
+        others.clear()
+        return pa.RecordBatch.from_arrays(counts, ["word", "seen", "count"])
 
     for batch in batches:
-        for text, trains in zip(batch["text"], batch["trains"], strict=True):
-            words = text_words(text.as_py())
-            seen.update(words)
-            if trains.as_py():
-                learnt.update(words)
-            if len(seen) >= COUNTED_WORDS:
+        for text, trains in zip(batch["text"].to_pylist(), batch["trains"].to_pylist(), strict=True):
+            (learnt if trains else others).update(text_words(text))
+            if len(learnt) + len(others) >= COUNTED_WORDS:
                 yield counted()
-    if seen:
+    if learnt or others:
         yield counted()
 
 
@@ -120,28 +112,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("count").alias("count"))
 
 
-def fit_pieces(words: DataFrame, weights: dict[bytes, float], rounds: int = ROUNDS) -> dict[bytes, float]:
-    """Weights of the pieces by their expected uses in the distinct words with a ``count``.
-
-    The given weights stay in the new ones as if each piece had been used once more on average.
-    """
-    prior = weights
-    for _ in range(rounds):
-        lattice = Lattice(weights)
+def count_pieces(words: DataFrame, model: sentencepiece.SentencePieceProcessor) -> dict[int, int]:
+    """How often the vocabulary's own cuts of the distinct words with a ``count`` use each piece."""
+    serialized = model.serialized_model_proto()
 
-        def expected(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
-            uses = defaultdict(float)
-            for batch in batches:
-                for word in batch["word"].to_pylist():
-                    lattice.count(b" " + word, uses)
-            columns = [pa.array(uses.keys(), pa.binary()), pa.array(uses.values(), pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["piece", "uses"])
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, uses = sentencepiece.SentencePieceProcessor(model_proto=serialized), Counter()
+        for batch in batches:
+            for pieces in model.encode(batch["word"].to_pylist(), num_threads=1):
+                uses.update(pieces)
+        yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.int64()), pa.array(uses.values(), pa.int64())], ["piece", "uses"])
 
-        used = words.where("count > 0").select("word").mapInArrow(expected, "piece binary, uses double")
-        uses = {bytes(row.piece): row.uses for row in used.groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
-        total = sum(uses.values()) + len(prior)
-        weights = {piece: (uses.get(piece, 0.0) + len(prior) * weight) / total for piece, weight in prior.items()}
-    return weights
+    pieces = words.where("count > 0").select(F.col("word").cast("string").alias("word")).mapInArrow(used, "piece long, uses long")
+    return {row.piece: row.uses for row in pieces.groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
 
 
 def word_log10(spelled: float, count: int, discount: float, tokens: int, spelled_part: float) -> float:
@@ -162,24 +145,34 @@ def _score_words(weights: dict[bytes, float], *model):
     return scored
 
 
+SUMS = (
+    "doc_id long, text_hash long, n_tokens long, known long, base double, score double, "
+    "others array<struct<word: binary, times: long>>"
+)
+
+
 def _sum_words(frequent: dict[bytes, tuple[int, float, float]]):
-    """A row with each text's sums over frequent words, and a row for each other word of the text."""
-    names = ["doc_id", "text_hash", "word", "times", "known", "base", "score"]
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    """Each text's sums over frequent words, and a list of its other words.
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+    The list begins with an entry that is no word, as it holds a space.
+    """
 
-        def taken() -> pa.RecordBatch:
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
-            rows.clear()
-            return pa.RecordBatch.from_arrays(columns, names)
+    def batch_of(rows: list[tuple], ends: list[int], words: list[bytes], times: list[int]) -> pa.RecordBatch:
+        kinds = [pa.int64()] * 4 + [pa.float64()] * 2
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        entries = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries))
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_tokens", "known", "base", "score", "others"])
 
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, ends, others, counts = [], [0], [], []
         for batch in batches:
-            columns = [batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]]
+            columns = [batch[name].to_pylist() for name in ("doc_id", "text_hash", "text")]
             for doc_id, text_hash, text in zip(*columns, strict=True):
-                words = text_words(text.as_py())
+                words = text_words(text)
                 known, base, score = 0, 0.0, 0.0
+                others.append(b" %d" % text_hash)
+                counts.append(0)
                 for word, times in Counter(words).items():
                     if word in frequent:
                         count, word_base, word_score = frequent[word]
@@ -187,13 +180,15 @@ def _sum_words(frequent: dict[bytes, tuple[int, float, float]]):
                         base += times * word_base
                         score += times * word_score
                     else:
-                        rows.append((doc_id, text_hash, word, times, None, None, None))
-                # No word holds a space: this one is in no table, and the hash spreads such rows.
-                rows.append((doc_id, text_hash, b" %d" % text_hash, len(words), known, base, score))
-                if len(rows) >= CHUNK_ROWS:
-                    yield taken()
+                        others.append(word)
+                        counts.append(times)
+                rows.append((doc_id, text_hash, len(words), known, base, score))
+                ends.append(len(others))
+                if len(others) >= CHUNK_WORDS:
+                    yield batch_of(rows, ends, others, counts)
+                    rows, ends, others, counts = [], [0], [], []
         if rows:
-            yield taken()
+            yield batch_of(rows, ends, others, counts)
 
     return summed
 
@@ -230,7 +225,8 @@ def score_texts(docs: DataFrame, vocabulary: str, trains: Column) -> DataFrame:
     # Absolute discounting: the share of words seen once tells how likely new ones are.
     discount = (once + 1) / (once + 2 * twice + 2)
     spelled_part = discount * distinct / tokens if tokens else 1.0
-    weights = fit_pieces(counts, vocabulary_pieces(vocabulary))
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    weights = piece_weights(model, count_pieces(counts, model))
     scorer = _score_words(weights, discount, tokens, spelled_part)
     counts.mapInArrow(scorer, "word binary, seen long, count long, score double").write.parquet(f"{area}/scores")
     scored = spark.read.parquet(f"{area}/scores").withColumn(
@@ -238,19 +234,22 @@ def score_texts(docs: DataFrame, vocabulary: str, trains: Column) -> DataFrame:
     )
     is_frequent = F.col("seen") >= F.lit(all_tokens * FREQUENT_PART)
     frequent = {bytes(row.word): (row["count"], row.base, row.score) for row in scored.where(is_frequent).collect()}
-    words = texts.select("doc_id", "text_hash", "text").mapInArrow(
-        _sum_words(frequent),
-        "doc_id long, text_hash long, word binary, times long, known long, base double, score double",
+    sums = texts.select("doc_id", "text_hash", "text").mapInArrow(_sum_words(frequent), SUMS)
+    first = F.col("place") == 0
+    words = sums.select("*", F.posexplode("others").alias("place", "other")).select(
+        "doc_id",
+        "text_hash",
+        "other.*",
+        *[F.when(first, F.col(name)).alias(name) for name in ("n_tokens", "known", "base", "score")],
     )
     looked_up = words.join(
         scored.where(~is_frequent).select("word", "count", F.col("base").alias("word_base"), F.col("score").alias("word_score")),
         "word",
         "left",
     )
-    of_text = F.col("known").isNotNull()
     sums = looked_up.groupBy("doc_id", "text_hash").agg(
-        F.count_if(of_text).alias("copies"),
-        F.max(F.when(of_text, F.col("times"))).alias("n_tokens"),
+        F.count("n_tokens").alias("copies"),
+        F.max("n_tokens").alias("n_tokens"),
         F.sum(F.coalesce("known", F.when(F.col("count") > 0, F.col("times")), F.lit(0))).alias("known"),
         F.sum(F.coalesce("base", F.col("times") * F.col("word_base"))).alias("base"),
         F.sum(F.coalesce("score", F.col("times") * F.col("word_score"))).alias("score"),
