@@ -155,7 +155,7 @@ def test_text_scores(spark, pieces):
     draw = random.Random(5)
     words = ["".join(draw.choices("aeioulnrst", k=draw.randint(2, 7))) for _ in range(300)]
     texts = [" ".join(draw.choices(words, range(300, 0, -1), k=draw.randint(1, 80))) for _ in range(200)]
-    texts += [None, "", "THE the The", "zzqj " * 50, texts[0]]
+    texts += [None, "", "THE the The", texts[0], "one", "zzqj " * 50]
     rows = [(i, text, "clash", None) for i, text in enumerate(texts)] + [(0, texts[0], None, None), (None, "the", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     found = subword_scores.score_texts(docs, pieces, F.col("doc_id") % 5 != 0).collect()
@@ -172,5 +172,5 @@ def test_text_scores(spark, pieces):
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens))
     # Texts of known words are likelier than strings that no training text has.
     by_id = {row.doc_id: row.score / row.n_tokens for row in found}
-    assert by_id[203] < min(by_id[i] for i in range(200))
+    assert by_id[205] < min(by_id[i] for i in range(200))
     assert subword_scores.score_texts(docs.limit(0), pieces, F.lit(True)).count() == 0
