@@ -80,9 +80,8 @@ def test_read_landing_folder(spark, scratch_dir):
             out.write(text)
     a = read_landing_folder(spark, root)
     listing = {r.path: r.size_bytes for r in a.files.collect()}
-    # File scans skip zero-byte files: the empty delivery is not listed.
-    assert listing == {"/landing/" + k: len(v.encode()) for k, v in content.items() if v}
-    assert sorted(r.path for r in a.manifest.collect()) == ["/landing/t1/invoices_20250301.csv"]
+    assert listing == {"/landing/" + k: len(v.encode()) for k, v in content.items()}
+    assert sorted(r.path for r in a.manifest.collect()) == ["/landing/t1/invoices_20250301.csv", "/landing/t1/invoices_20250302.csv"]
     eligible_id = {r.path: r.file_id for r in a.files.collect()}["/landing/t1/invoices_20250301.csv"]
     lines = sorted((r.line_no, r.text) for r in a.lines.where(f"file_id = {eligible_id}").collect())
     assert [n for n, _ in lines] == [1, 2, 3, 4] and lines[2] == (3, "")

@@ -112,11 +112,11 @@ def _stop_before_write(monkeypatch, store, number):
     """Let the store's write of the given number fail; returns whether it was reached."""
     real, seen = store._insert, []
 
-    def insert(df, table, overwrite):
+    def insert(df, table, overwrite, **options):
         seen.append(table)
         if len(seen) == number:
             raise OSError("stopped by the test")
-        real(df, table, overwrite)
+        real(df, table, overwrite, **options)
 
     monkeypatch.setattr(store, "_insert", insert)
     return seen
@@ -138,6 +138,58 @@ def test_interrupted_back_out_is_completed(spark, monkeypatch, number):
     _assert_consistent(store)
 
 
+def _stop_during_write(monkeypatch, store, number):
+    """Let the store's write of the given number fail halfway: old partitions gone, or half of the new rows there."""
+    real, seen = store._insert, []
+
+    def insert(df, table, overwrite, **options):
+        seen.append(table)
+        if len(seen) == number:
+            if overwrite:
+                key = "batch_id" if table == "quarantine" else "day"
+                for row in df.select(F.col(key).cast("string")).distinct().collect():
+                    store._drop_partitions(table, [f"{key} = '{row[0]}'"])
+            else:
+                real(df.where("pmod(hash(*), 2) = 0"), table, False)
+            raise OSError("stopped by the test")
+        real(df, table, overwrite, **options)
+
+    monkeypatch.setattr(store, "_insert", insert)
+
+
+@pytest.mark.parametrize("number", range(2, 8))
+def test_back_out_stopped_during_a_write_loses_nothing(spark, monkeypatch, number):
+    store = _store(spark)
+    files = _landing(spark, [("/landing/t/invoices_20210101.csv", BATCH_1), ("/landing/t/invoices_20210102.csv", BATCH_2)])
+    first = ("/landing/t/invoices_20210101.csv", BATCH_1)
+    batch.run_pending(store, *_landing(spark, [first]))
+    batch.run_pending(store, *files)
+    with monkeypatch.context() as patch:
+        _stop_during_write(patch, store, number)
+        with pytest.raises(OSError):
+            back_out_latest(store)
+    # The next run completes the back-out, and the file that it freed is loaded again.
+    batch.run_pending(store, *files)
+    assert _rollup(store) == [("v1", "2021-01-01", 35.0), ("v1", "2021-01-02", 7.0)]
+    assert store.detail().count() == 4 and store.ledger().count() == 2
+    _assert_consistent(store)
+
+
+def test_compaction_keeps_rows_and_batches(spark):
+    store = _store(spark)
+    deliveries = [(f"/landing/t/invoices_2021010{i}.csv", [*BATCH_1, f"v{i},X{i},2021-01-02 10:00:00,{i}"]) for i in range(1, 4)]
+    results = batch.run_backlog(store, *_landing(spark, deliveries))
+    rows = sorted(map(str, store.detail().collect()))
+    assert {r.day.day: r["count"] for r in store.file_sizes().count().collect()} == {1: 3, 2: 3}
+    assert sorted(day.day for day in store.compact()) == [1, 2]
+    assert {r.day.day: r["count"] for r in store.file_sizes().count().collect()} == {1: 1, 2: 1}
+    assert sorted(map(str, store.detail().collect())) == rows
+    assert store.compact() == []
+    store.delete_batch(results[1].batch_id)
+    assert _rollup(store) == [("v1", "2021-01-01", 60.0), ("v1", "2021-01-02", 1.0), ("v3", "2021-01-02", 3.0)]
+    _assert_consistent(store)
+
+
 @pytest.mark.parametrize("number", range(1, 4))
 def test_interrupted_delete_is_repaired_by_a_rerun(spark, monkeypatch, number):
     store = _store(spark)

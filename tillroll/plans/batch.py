@@ -64,6 +64,8 @@ class BatchResult:
     batch_id: str | None
     files: list = field(default_factory=list)
     days: list = field(default_factory=list)
+    staged_rows: int = 0
+    rejected_rows: int = 0
     staged: DataFrame | None = None
     bounds: tuple | None = None
     rollup_rows: DataFrame | None = None
@@ -120,6 +122,7 @@ def run_batch(
     # the valid rows (the days are few, one entry per calendar day).
     valid = F.col("reason").isNull()
     summary = typed.agg(
+        F.count_if(valid).alias("staged"),
         F.count_if(~valid).alias("rejected"),
         F.min(F.when(valid, F.col("ts"))).alias("lo"),
         F.max(F.when(valid, F.col("ts"))).alias("hi"),
@@ -160,11 +163,14 @@ def run_batch(
     step_done("rollup")
 
     if use_ledger:
+        store.record_bounds(batch_id, len(file_rows), summary.staged, summary.rejected, len(days), bounds)
         store.record_files(batch_files, batch_id, processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     if run_id:
         store.log_done(run_id, batch_id)
     step_done("ledger")
-    return BatchResult(batch_id, file_rows, days, staged, bounds, rollup_rows)
+    return BatchResult(
+        batch_id, file_rows, days, summary.staged, summary.rejected, staged=staged, bounds=bounds, rollup_rows=rollup_rows
+    )
 
 
 def run_pending(store: InvoiceStore, files: DataFrame, lines: DataFrame, **options) -> BatchResult:

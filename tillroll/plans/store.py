@@ -1,6 +1,6 @@
 """The stored tables of the ingestion job and their idempotent writes.
 
-Six catalog tables live in one database whose folder is the store's root:
+Seven catalog tables live in one database whose folder is the store's root:
 
 * ``invoice_table``: detail rows, partitioned by ``day``; ``path`` and
   ``line_no`` trace a row back to its landing line (null for imported rows);
@@ -8,47 +8,58 @@ Six catalog tables live in one database whose folder is the store's root:
 * ``invoice_day_parts``: exact partial sums per (venue, day, batch), partitioned
   by ``day``. A refresh sums these instead of re-reading every detail row of
   the touched days; they are written wherever detail rows are;
-* ``file_ledger``: files each committed batch consumed (one row per file identity);
+* ``file_ledger``: files each committed batch consumed. Rows are only ever added: one with
+  negative ``entries`` takes back as many earlier ones of the same file and batch;
 * ``quarantine``: rejected lines with their reason, partitioned by ``batch_id``;
+* ``batch_bounds``: row counts and earliest and latest invoice time of each loaded batch;
 * ``batch_log``: when a batch's load or removal started and that it was completed,
   from which the next run clears up after one that was interrupted.
 
-Every write replaces whole partitions (dynamic partition overwrite), so
-running a step again with the same input leaves the tables unchanged: a
-batch's detail rows are rewritten together with the rest of their days, the
-rollup is recomputed for whole days, quarantine partitions are keyed by
-batch, and a ledger commit adds only identities not yet recorded. The partition of a
-day left without rows is dropped.
+A new batch's rows are appended. All other changes replace whole days: their new content
+is first stored beside the tables and logged, then put in place. An overwrite deletes
+files before it adds new ones, so one that stops halfway loses rows; the next run puts
+the stored content in place again. The rollup is recomputed for whole days, quarantine
+partitions are keyed by batch, and a ledger commit adds only identities not yet
+recorded. The partition of a day left without rows is dropped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import math
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.values import day_of, midnight, money, ntz_literal
 from tillroll.operators.rollup import daily_venue_totals
+from tillroll.session import new_work_area
+from tillroll.sources import folders
 
 DETAIL_TABLE = "invoice_table"
 ROLLUP_TABLE = "invoice_aggregated_data_table"
 PARTS_TABLE = "invoice_day_parts"
 LEDGER_TABLE = "file_ledger"
 QUARANTINE_TABLE = "quarantine"
+BOUNDS_TABLE = "batch_bounds"
 LOG_TABLE = "batch_log"
 
 # Entries of the batch log.
-LOAD, REMOVE, DONE = "load", "remove", "done"
+LOAD, REMOVE, REPLACE, DONE = "load", "remove", "replace", "done"
 
 DETAIL_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount", "batch_id"]
 ROLLUP_COLUMNS = ["venue_id", "datetime_created", "amount"]
+LEDGER_COLUMNS = ["path", "size_bytes", "modified_at", "processed_at", "batch_id"]
+# Small files of a day are merged into files of about this size.
+FILE_BYTES = 128 << 20
 
 _DDL = {
     DETAIL_TABLE: (
         "venue_id STRING, invoice_id STRING, datetime_created TIMESTAMP_NTZ, amount DOUBLE, "
-        "batch_id STRING, path STRING, line_no INT, day DATE",
+        "batch_id STRING, path STRING, line_no BIGINT, day DATE",
         "day",
     ),
     ROLLUP_TABLE: ("venue_id STRING, datetime_created TIMESTAMP_NTZ, amount DOUBLE, day DATE", "day"),
@@ -57,11 +68,17 @@ _DDL = {
         "day",
     ),
     LEDGER_TABLE: (
-        "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ, batch_id STRING",
+        "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ, batch_id STRING, "
+        "entries INT",
         None,
     ),
-    QUARANTINE_TABLE: ("path STRING, line_no INT, text STRING, reason STRING, batch_id STRING", "batch_id"),
-    LOG_TABLE: ("run_id STRING, batch_id STRING, action STRING", None),
+    QUARANTINE_TABLE: ("path STRING, line_no BIGINT, text STRING, reason STRING, batch_id STRING", "batch_id"),
+    BOUNDS_TABLE: (
+        "batch_id STRING, files BIGINT, staged_rows BIGINT, rejected_rows BIGINT, days BIGINT, "
+        "earliest TIMESTAMP_NTZ, latest TIMESTAMP_NTZ",
+        None,
+    ),
+    LOG_TABLE: ("run_id STRING, batch_id STRING, action STRING, work STRING", None),
 }
 
 
@@ -107,20 +124,34 @@ class InvoiceStore:
         return self._read(PARTS_TABLE)
 
     def ledger(self) -> DataFrame:
-        return self._read(LEDGER_TABLE)
+        """Files of all committed batches that were not removed again."""
+        return self._ledger_entries().drop("entries")
+
+    def _ledger_entries(self) -> DataFrame:
+        return self._read(LEDGER_TABLE).groupBy(LEDGER_COLUMNS).agg(F.sum("entries").alias("entries")).where("entries > 0")
+
+    def bounds(self) -> DataFrame:
+        """Row counts and time bounds of the batches in the ledger."""
+        committed = self.ledger().select("batch_id").distinct()
+        return self._read(BOUNDS_TABLE).dropDuplicates(["batch_id"]).join(committed, "batch_id", "left_semi")
+
+    def folder(self) -> str:
+        """The folder of the store's database."""
+        return self.location or self.spark.catalog.getDatabase(self.database).locationUri
 
     def quarantine(self) -> DataFrame:
         return self._read(QUARANTINE_TABLE)
 
     # -- writes ------------------------------------------------------------
 
-    def _insert(self, df: DataFrame, table: str, overwrite: bool) -> None:
+    def _insert(self, df: DataFrame, table: str, overwrite: bool, dealt: bool = False) -> None:
         columns, partition = _DDL[table]
         order = [c.split()[0] for c in columns.split(", ")]
         # Rebalance on the partition column: one writer per partition value,
         # with adaptive execution splitting a partition that is much larger.
+        # Rows already ``dealt`` to their writers stay as they are.
         out = df.select(*order)
-        if partition:
+        if partition and not dealt:
             out = out.hint("rebalance", partition)
         out.write.insertInto(self.name(table), overwrite=overwrite)
 
@@ -163,38 +194,82 @@ class InvoiceStore:
             self._insert(day_parts(staged), PARTS_TABLE, overwrite=False)
         else:
             kept = current.where(F.col("day").isin(day_list) & (F.col("batch_id") != batch_id))
-            content = kept.unionByName(staged).checkpoint(eager=True)
-            self._insert(content, DETAIL_TABLE, overwrite=True)
-            self._insert(day_parts(content), PARTS_TABLE, overwrite=True)
+            self._replace_days(kept.unionByName(staged), day_list, refresh_rollup=False)
         return self.spark.createDataFrame([(d,) for d in day_list], "day date")
 
     def delete_detail(self, predicate: str, refresh_rollup: bool = True) -> list:
         """Delete detail rows where ``predicate`` is true; returns the days that lost rows.
 
         Only partitions holding matching rows are rewritten, and those left without rows
-        are dropped; a row where the predicate is null is kept. The partial sums and the
-        rollup (unless ``refresh_rollup`` is false) are written first and the detail rows
-        last: after an interruption the rows are still there, and a rerun does it all again.
+        are dropped; a row where the predicate is null is kept. The rollup of these days
+        is refreshed unless ``refresh_rollup`` is false. A delete that is interrupted
+        has either changed nothing or is completed by the next change or run.
         """
+        self._finish_replacements()
         pred = F.expr(predicate)
         current = self.detail()
         hit_days = [r.day for r in current.where(pred).select("day").distinct().collect()]
-        if not hit_days:
-            return []
-        days = F.col("day").isin([d for d in hit_days if d is not None])
-        if any(d is None for d in hit_days):
-            days = F.coalesce(days, F.lit(False)) | F.col("day").isNull()
-        remaining = current.where(days & ~F.coalesce(pred, F.lit(False))).checkpoint(eager=True)
-        left = {r.day for r in remaining.select("day").distinct().collect()}
-        emptied = [d for d in hit_days if d not in left]
-        self._insert(day_parts(remaining), PARTS_TABLE, overwrite=True)
-        self._drop_days(PARTS_TABLE, emptied)
-        if refresh_rollup:
-            self.replace_rollup_days(hit_days)
-        self._insert(remaining, DETAIL_TABLE, overwrite=True)
-        self._drop_days(DETAIL_TABLE, emptied)
+        if hit_days:
+            remaining = current.where(_on_days(hit_days) & ~F.coalesce(pred, F.lit(False)))
+            self._replace_days(remaining, hit_days, refresh_rollup)
         return hit_days
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> list:
+        """Merge the small files that frequent runs leave in a day; returns the days merged.
+
+        A day ends in as many files as ``file_bytes`` asks for, one at least. Days that
+        have no more files than that are left alone, so a second call changes nothing.
+        """
+        self._finish_replacements()
+        sizes = self.file_sizes().agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect()
+        wanted = {r.day: max(1, math.ceil(r.bytes / file_bytes)) for r in sizes}
+        merged = [r.day for r in sizes if r.files > wanted[r.day]]
+        if merged:
+            # One row for each calendar day.
+            parts = self.spark.createDataFrame([(day, wanted[day]) for day in merged], "day date, parts int")
+            rows = self.detail().alias("d").join(F.broadcast(parts).alias("p"), F.col("d.day").eqNullSafe(F.col("p.day")))
+            part = F.pmod(F.xxhash64("d.venue_id", "d.invoice_id", "d.datetime_created"), F.col("parts"))
+            content = rows.select("d.*", part.alias("part")).repartition("day", "part").drop("part")
+            self._replace_days(content, merged, refresh_rollup=False, dealt=True)
+        return merged
+
+    def file_sizes(self):
+        """The detail table's files with their ``bytes``, grouped by day."""
+        files = self.detail().select("day", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+        return files.distinct().groupBy("day")
+
+    def _replace_days(self, content: DataFrame, days: list, refresh_rollup: bool = True, dealt: bool = False) -> None:
+        """Replace all detail rows of ``days`` by ``content``, and what is summed from them.
+
+        The content is stored and logged before the tables change, so that an interrupted
+        replacement can be repeated.
+        """
+        folder = new_work_area(self.spark, "days")
+        content.write.parquet(folder)
+        listed = [None if day is None else day.isoformat() for day in days]
+        work = json.dumps({"folder": folder, "days": listed, "rollup": refresh_rollup, "dealt": dealt})
+        run_id = self.log_start(None, REPLACE, work)
+        self._put_in_place(work)
+        self.log_done(run_id, None)
+        folders.remove_own_folder(self.spark, folder)
+
+    def _put_in_place(self, work: str) -> None:
+        todo = json.loads(work)
+        days = [None if day is None else dt.date.fromisoformat(day) for day in todo["days"]]
+        content = self.spark.read.schema(self.detail().schema).parquet(todo["folder"])
+        left = {r.day for r in content.select("day").distinct().collect()}
+        emptied = [day for day in days if day not in left]
+        if todo["dealt"]:
+            # Each stored file holds what one writer was dealt.
+            self._insert(content.repartition("day", F.col("_metadata.file_path")), DETAIL_TABLE, overwrite=True, dealt=True)
+        else:
+            self._insert(content, DETAIL_TABLE, overwrite=True)
+        self._insert(day_parts(content), PARTS_TABLE, overwrite=True)
+        for table in (DETAIL_TABLE, PARTS_TABLE):
+            self._drop_days(table, emptied)
+        if todo["rollup"]:
+            self.replace_rollup_days(days)
+
     def delete_batch(self, batch_id: str) -> list:
         """Remove a batch's rows everywhere, its ledger entries last; returns the days it touched.
 
@@ -209,42 +284,36 @@ class InvoiceStore:
     def _remove_batch(self, batch_id: str) -> list:
         days = self.delete_detail(f"batch_id = '{_quote(batch_id)}'")
         self._drop_partitions(QUARANTINE_TABLE, [f"batch_id = '{_quote(batch_id)}'"])
-        of_batch = F.col("batch_id").eqNullSafe(batch_id)
-        if self.ledger().where(of_batch).limit(1).count():
-            self._insert(self.ledger().where(~of_batch).checkpoint(eager=True), LEDGER_TABLE, overwrite=True)
+        recorded = self._ledger_entries().where(F.col("batch_id").eqNullSafe(batch_id)).checkpoint(eager=True)
+        if recorded.limit(1).count():
+            self._insert(recorded.withColumn("entries", -F.col("entries")), LEDGER_TABLE, overwrite=False)
         return days
 
     # -- unfinished work -----------------------------------------------------
 
-    def log_start(self, batch_id: str, action: str) -> str:
-        """Log that a batch is about to be loaded or removed; returns the id of this attempt."""
+    def log_start(self, batch_id: str | None, action: str, work: str | None = None) -> str:
+        """Log what is about to be done, to a batch or as described by ``work``; returns the id of this attempt."""
         run_id = uuid.uuid4().hex
-        self._log(run_id, batch_id, action)
+        self._log(run_id, batch_id, action, work)
         return run_id
 
-    def log_done(self, run_id: str, batch_id: str) -> None:
+    def log_done(self, run_id: str, batch_id: str | None) -> None:
         self._log(run_id, batch_id, DONE)
 
-    def _log(self, run_id: str, batch_id: str, action: str) -> None:
-        row = self.spark.range(1).select(
-            F.lit(run_id).alias("run_id"), F.lit(batch_id).alias("batch_id"), F.lit(action).alias("action")
-        )
+    def _log(self, run_id: str, batch_id: str | None, action: str, work: str | None = None) -> None:
+        entry = {"run_id": run_id, "batch_id": batch_id, "action": action, "work": work}
+        row = self.spark.range(1).select(*[F.lit(value).cast("string").alias(name) for name, value in entry.items()])
         self._insert(row, LOG_TABLE, overwrite=False)
 
     def settle_open_batches(self) -> list[str]:
         """Clear up after interrupted runs; returns the batches whose removal was completed.
 
-        A load that never reached the ledger is taken back, so its files are pending again
-        with whatever arrived since. The store has one writer at a time: call this only
+        Replaced days are put in place again. A load that never reached the ledger is taken
+        back, so its files are pending again with whatever arrived since. The store has one writer at a time: call this only
         when no other run is at work.
         """
-        open_runs = (
-            self._read(LOG_TABLE)
-            .groupBy("run_id", "batch_id")
-            .agg(F.min(F.when(F.col("action") != DONE, F.col("action"))).alias("action"), F.count_if(F.col("action") == DONE).alias("done"))
-            .where("done = 0")
-            .collect()
-        )
+        self._finish_replacements()
+        open_runs = self._open_runs().where(F.col("action") != REPLACE).collect()
         for run in open_runs:
             committed = self.ledger().where(F.col("batch_id") == run.batch_id).limit(1).count()
             if run.action == REMOVE or not committed:
@@ -252,6 +321,24 @@ class InvoiceStore:
             self.log_done(run.run_id, run.batch_id)
         return [run.batch_id for run in open_runs if run.action == REMOVE]
 
+    def _finish_replacements(self) -> None:
+        """Put the stored content of days in place whose replacement was interrupted."""
+        for run in self._open_runs().where(F.col("action") == REPLACE).collect():
+            self._put_in_place(run.work)
+            self.log_done(run.run_id, None)
+
+    def _open_runs(self) -> DataFrame:
+        return (
+            self._read(LOG_TABLE)
+            .groupBy("run_id", "batch_id")
+            .agg(
+                F.min(F.when(F.col("action") != DONE, F.col("action"))).alias("action"),
+                F.max("work").alias("work"),
+                F.count_if(F.col("action") == DONE).alias("done"),
+            )
+            .where("done = 0")
+        )
+
     def _drop_partitions(self, table: str, specs: list[str]) -> None:
         if specs:
             listed = ", ".join(f"PARTITION ({spec})" for spec in specs)
@@ -299,6 +386,7 @@ class InvoiceStore:
             "path", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
             ntz_literal(processed_at).alias("processed_at"),
             F.lit(batch_id).alias("batch_id"),
+            F.lit(1).alias("entries"),
         ).dropDuplicates(["path", "size_bytes", "modified_at"])
         known = self.ledger().select("path", "size_bytes", "modified_at")
         new = rows.join(known, ["path", "size_bytes", "modified_at"], "left_anti")
@@ -309,17 +397,28 @@ class InvoiceStore:
         self._insert(
             ledger.select(
                 "path", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),
-                F.col("processed_at").cast("timestamp_ntz").alias("processed_at"), "batch_id",
+                F.col("processed_at").cast("timestamp_ntz").alias("processed_at"), "batch_id", F.lit(1).alias("entries"),
             ),
             LEDGER_TABLE,
             overwrite=True,
         )
 
+    def record_bounds(self, batch_id: str, files: int, staged: int, rejected: int, days: int, bounds: tuple) -> None:
+        """Publish a batch's row counts and time bounds; they show once the batch is in the ledger."""
+        row = self.spark.createDataFrame([(batch_id, files, staged, rejected, days, *bounds)], _DDL[BOUNDS_TABLE][0])
+        self._insert(row, BOUNDS_TABLE, overwrite=False)
+
     def write_quarantine(self, rejects: DataFrame, batch_id: str) -> None:
         """Store a batch's rejected lines with their reasons (replaces the batch's partition)."""
         self._insert(rejects.withColumn("batch_id", F.lit(batch_id)), QUARANTINE_TABLE, overwrite=True)
 
 
+def _on_days(days: list) -> Column:
+    """Whether a row's day is one of ``days``; None stands for the rows without a time."""
+    timed = F.col("day").isin([day for day in days if day is not None])
+    return F.coalesce(timed, F.lit(None in days))
+
+
 def _totals_of_parts(parts: DataFrame) -> DataFrame:
     """Rollup rows from partial sums: exact per venue and day, then the nearest double."""
     return (
@@ -341,7 +440,7 @@ def day_parts(rows: DataFrame) -> DataFrame:
 
 def _with_lineage(rows: DataFrame) -> DataFrame:
     """Rows with the source ``path`` and ``line_no`` columns, null when unknown."""
-    for name, kind in (("path", "string"), ("line_no", "int")):
+    for name, kind in (("path", "string"), ("line_no", "bigint")):
         if name not in rows.columns:
             rows = rows.withColumn(name, F.lit(None).cast(kind))
     return rows

@@ -17,10 +17,11 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schema import ELIGIBLE_PATH_PATTERN
+from tillroll.sources import folders
 
 IDENTITY = ["path", "size_bytes", "modified_at"]
 
@@ -215,29 +216,27 @@ def team_delivery_report(area: LandingArea) -> DataFrame:
     )
 
 
-def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> LandingArea:
-    """Listing and lines of a real landing folder (all files below it).
+def read_landing_folder(spark: SparkSession, folder: str) -> LandingArea:
+    """Listing of all files below a real landing folder, empty ones included, and the eligible ones' lines.
 
     Large files are read in several splits. A line's number is its place in its split
     plus the lines of the file's earlier splits. Lines end in a newline, with or without
-    a carriage return before it. Spark's file scans skip zero-byte files, so empty
-    deliveries are not listed; they hold no rows, and only file counts in reports miss them.
+    a carriage return before it.
     """
-
-    def source(kind: str) -> DataFrameReader:
-        return spark.read.format(kind).option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-
-    inner = re.escape(folder.removeprefix("file:").strip("/"))
-    rel = F.regexp_extract(F.col("path"), rf"^(?:file:)?/*{inner}(/.*)$", 1)
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    files = source("binaryFile").load(folder).select(
-        file_id,
-        F.concat(F.lit("/landing"), rel).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-    rows = source("text").option("lineSep", "\n").load(folder).select(
-        file_id,
+    root = folder.rstrip("/")
+    listing = [(f"/landing{path}", size, modified) for path, size, modified in folders.list_files(spark, root)]
+    file_id = F.xxhash64("path").alias("file_id")
+    files = spark.createDataFrame(listing, "path string, size_bytes bigint, modified_at timestamp_ntz").select(file_id, "*")
+    eligible = [row.path.removeprefix("/landing") for row in landing_manifest(files).where("size_bytes > 0").collect()]
+    if not eligible:
+        return LandingArea(files=files, lines=spark.createDataFrame([], "file_id bigint, line_no bigint, text string"))
+
+    # Readers take paths as patterns, and give them back as the path of a URI.
+    paths = [root + re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in eligible]
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.array_join(F.slice(F.split(name, "/"), -2, 2), "/")
+    rows = spark.read.option("lineSep", "\n").text(paths).select(
+        F.xxhash64(F.concat(F.lit("/landing/"), below)).alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
@@ -248,6 +247,6 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = "*") -> La
         .agg(F.min("row").alias("first"), F.count("*").alias("n"))
         .select("file_id", "split", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
-    line_no = (F.col("row") - F.col("first") + F.col("before") + 1).cast("int")
+    line_no = F.col("row") - F.col("first") + F.col("before") + 1
     lines = rows.join(splits, ["file_id", "split"]).select("file_id", line_no.alias("line_no"), "text")
     return LandingArea(files=files, lines=lines)

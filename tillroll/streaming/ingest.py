@@ -1,25 +1,18 @@
 """Structured Streaming ingestion of landing files as they arrive.
 
-The landing folder is read with the binary-file stream source, restricted by
-a path glob to ``<team>/invoices_<8 digits>.csv`` and ordered by modification
-time. Each file arrives whole (a daily delivery is a bounded unit), so its
-header travels with its lines and every file is parsed by its own header,
-whatever the header drift between files.
-
 Two queries are offered:
 
-* :func:`start_ingest` stages each micro-batch into an :class:`InvoiceStore`
-  with ``foreachBatch``: pending files only (ledger identities skipped),
-  invalid lines quarantined, touched rollup days replaced, files committed
-  last. A micro-batch replayed after a restart derives the same batch id
-  and rewrites the same partitions.
-* :func:`start_running_totals` keeps per-venue daily totals of the staged
-  rows in the streaming state store (update mode) and merges the changed
-  totals into a day-partitioned table.
-
-Both keep their progress in a checkpoint folder, so a stopped query resumes
-without losing or re-reading a file. There is no watermark: invoices of any
-age are accepted, so the totals state holds one entry per venue and day.
+* :func:`start_ingest` loads pending files into an :class:`InvoiceStore` at each trigger:
+  invalid lines quarantined, touched rollup days replaced, files committed last. The store's
+  ledger is its position: it holds each file's path, size and modification time, so new
+  content under a known name is loaded, which a stream of file names would pass over.
+* :func:`start_running_totals` reads the landing folder with the binary-file stream source
+  and keeps per-venue daily totals in the streaming state store (update mode). Changed
+  totals are merged into a day-partitioned table. Each file arrives whole, so its header
+  travels with its lines. The state lies in RocksDB, on the executors' disks.
+
+A stopped query resumes without losing or re-reading a file. There is no watermark:
+invoices of any age are accepted, so the totals state holds one entry per venue and day.
 """
 
 from __future__ import annotations
@@ -33,14 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.csv_text import unix_lines
 from tillroll.functions.values import midnight, money
 from tillroll.operators import validate
-from tillroll.plans import batch
+from tillroll.plans.scheduled import run_until_caught_up
 from tillroll.plans.store import InvoiceStore
 from tillroll.schema import ELIGIBLE_PATH_PATTERN
 from tillroll.sources import csv_lines
-from tillroll.sources.landing import IDENTITY, LandingArea, ledger_identities
+from tillroll.sources.landing import IDENTITY, ledger_identities
 
 ELIGIBLE_GLOB = "*/invoices_" + "[0-9]" * 8 + ".csv"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 TOTALS_SCHEMA = "venue_id string, datetime_created timestamp_ntz, amount double, day date"
 
 
@@ -70,28 +64,6 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     )
 
 
-def area_of_files(files: DataFrame, ledger: DataFrame | None) -> LandingArea:
-    """A landing area made of whole files (a micro-batch of the file stream)."""
-    listing = files.select("file_id", "path", "size_bytes", "modified_at")
-    body = F.regexp_replace(F.col("content"), r"\n$", "")
-    lines = files.where(F.col("size_bytes") > 0).select(
-        "file_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "text")
-    ).select("file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
-    return LandingArea(files=listing, lines=lines, ledger=ledger)
-
-
-def ingest_micro_batch(store: InvoiceStore, **options):
-    """``foreachBatch`` function that stages one micro-batch of files into ``store``."""
-
-    def ingest(files: DataFrame, epoch_id: int) -> None:
-        files = files.checkpoint(eager=True)
-        store.settle_open_batches()
-        area = area_of_files(files, store.ledger())
-        batch.run_batch(store, area, on_error=batch.QUARANTINE, **options)
-
-    return ingest
-
-
 def start_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -102,12 +74,16 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
-    """Start the ingestion stream; one run per trigger, or until caught up with ``available_now``."""
-    writer = (
-        landing_file_stream(spark, landing_dir, files_per_trigger)
-        .writeStream.foreachBatch(ingest_micro_batch(store))
-        .option("checkpointLocation", checkpoint_location)
-    )
+    """Start the ingestion stream; it loads what is pending at each trigger, or once with ``available_now``.
+
+    Files are loaded oldest first, at most ``files_per_trigger`` as one batch.
+    """
+
+    def ingest(_tick: DataFrame, _epoch_id: int) -> None:
+        run_until_caught_up(store, landing_dir, most_files=files_per_trigger)
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -172,6 +148,7 @@ def start_running_totals(
     processing_time: str = "10 minutes",
 ) -> StreamingQuery:
     """Start the running per-venue daily totals over newly arriving files."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Create the (empty) totals table so the first merge can read it.
     spark.createDataFrame([], TOTALS_SCHEMA).write.mode("append").partitionBy("day").parquet(table_path)
     totals = running_totals(staged_stream(landing_file_stream(spark, landing_dir, files_per_trigger), ledger))
