@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,16 @@ def test_arc_versions(version):
         list(web_archives.parse_arc(io.BytesIO(arc_file(version) + b"junk\n"), "x.arc"))
 
 
+def test_damaged_archives_give_their_readable_records(spark, tmp_path):
+    whole = gzip.compress(arc_file(1) + random.Random(1).randbytes(5000))
+    (tmp_path / "cut.arc.gz").write_bytes(whole[:-2000])
+    (tmp_path / "junk.arc").write_bytes(arc_file(2) + b"junk\n")
+    (tmp_path / "empty.arc").write_bytes(b"")
+    rows = web_archives.read_arc(spark, str(tmp_path)).collect()
+    assert len([row for row in rows if row.type == "response"]) == 2 * len(BODIES)
+    assert sorted(row.url.split(":")[0] for row in rows if row.type == "damaged") == ["cut.arc.gz", "junk.arc"]
+
+
 def test_archives_survive_the_round_trip(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc" / "x.arc").write_bytes(arc_file(1))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 # How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space as long as this is too much for the pattern's look ahead.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 PIECES = {
     "doc_id": "long",
     "start": "long",
@@ -60,7 +63,16 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """Ids of a text; a special token's string in it gives that token's id."""
-    return encoding.encode(text, allowed_special="all")
+    ids, start, special = [], 0, tuple(encoding.special_tokens_set)
+    for space in LONG_SPACE.finditer(text):
+        end = space.end()
+        # The last character before a word is split off, as it may belong to the word.
+        if end < len(text) and not (special and text.startswith(special, end)):
+            end -= 1
+        ids += encoding.encode(text[start : space.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[space.start() : end])
+        start = end
+    return ids + encoding.encode(text[start:], allowed_special="all")
 
 
 class Rooms:

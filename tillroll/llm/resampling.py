@@ -57,12 +57,14 @@ def _log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 
 def _importance(ratios: np.ndarray, text: Column) -> Column:
+    """Mean log ratio of a text's runs, null if it has none."""
+
     @pandas_udf("double")
     def importance(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([float(run_counts(text) @ ratios) for text in texts], dtype=float)
+            yield pd.Series([run_counts(text) @ ratios / max(1, len(text or b"") - 2) for text in texts], dtype=float)
 
-    return importance(text.cast("binary"))
+    return F.when(F.octet_length(text) > 2, importance(text.cast("binary")))
 
 
 def kth_largest(values: DataFrame, k: int) -> float:
@@ -92,16 +94,19 @@ def kth_largest(values: DataFrame, k: int) -> float:
 def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 1) -> DataFrame:
     """Draw ``share`` of ``docs`` so that they resemble the ``text`` rows of ``target``.
 
-    Returns ``doc_id``, ``importance`` (the log ratio), ``draw`` (with noise) and ``kept`` for
-    every row. The noise follows from the doc_id and the text, so that a repeated run draws
-    the same rows; rows that tie with the last one drawn are kept too. Null and empty texts
-    have importance 0. Other columns are ignored.
+    Returns ``doc_id``, ``importance`` (the log ratio of a text of average length with the same
+    mean, so that long and short texts compare), ``draw`` (with noise) and ``kept`` for every
+    row. The noise follows from the doc_id and the text, so that a repeated run draws the
+    same rows; rows that tie with the last one drawn are kept too. Texts of fewer than three
+    bytes, null ones too, have a null importance and are never drawn. Other columns are ignored.
     """
-    ratios = _log_ratio(_totals(target), _totals(docs))
+    totals = _totals(docs)
+    ratios = _log_ratio(_totals(target), totals)
+    ratios *= totals.sum() / max(1, docs.where(F.octet_length("text") > 2).count())
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     area = session.new_work_area(docs.sparkSession, "importance")
     scored = docs.select("doc_id", _importance(ratios, F.col("text")).alias("importance"), uniform.alias("u"))
     scored.select("doc_id", "importance", (F.col("importance") - F.ln(-F.ln("u"))).alias("draw")).write.parquet(area)
     scored = docs.sparkSession.read.parquet(area)
     least = kth_largest(scored.select(F.col("draw").alias("value")), round(share * scored.count()))
-    return scored.withColumn("kept", F.col("draw") >= least)
+    return scored.withColumn("kept", F.coalesce(F.col("draw") >= least, F.lit(False)))

@@ -12,6 +12,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -50,6 +51,7 @@ WARC_VERSION = b"WARC/1.1"
 RECORD_END = "\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 16 << 20
+DAMAGED = "damaged"
 
 
 def digest(data: bytes) -> str:
@@ -143,14 +145,23 @@ def parse_warc(file: BinaryIO, name: str) -> Iterator[dict]:
         }
 
 
+def _readable(records: Iterator[dict], name: str) -> Iterator[dict]:
+    """Records up to the first that can't be read, then one of type ``damaged`` that says why."""
+    try:
+        yield from records
+    except (EOFError, KeyError, OSError, ValueError, zlib.error) as error:
+        yield {"type": DAMAGED, "url": f"{name}: {type(error).__name__}: {error}"}
+
+
 def _read(spark: SparkSession, folder: str, parse, columns: dict[str, str]) -> DataFrame:
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 rows, held = [], 0
-                for row in parse(_opened(content), path.rpartition("/")[2]):
+                name = path.rpartition("/")[2]
+                for row in _readable(parse(_opened(content), name), name):
                     rows.append(row)
-                    held += len(row["payload"] or b"")
+                    held += len(row.get("payload") or b"")
                     if held > BATCH_BYTES:
                         yield pd.DataFrame(rows, columns=list(columns))
                         rows, held = [], 0
@@ -164,13 +175,17 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the ARC files in a folder, with the identifiers and digests that WARC needs.
 
     A record's identifier follows from its file's name and its place there, so that
-    reading a file again gives the same one.
+    reading a file again gives the same one. Where a file is cut off or damaged, its
+    records up to there are followed by one of type ``damaged``, with the reason as its ``url``.
     """
     return _read(spark, folder, parse_arc, ARC_RECORDS)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the WARC files in a folder; a revisit has no payload of its own."""
+    """Records of the WARC files in a folder; a revisit has no payload of its own.
+
+    Damaged files are read and reported as by :func:`read_arc`.
+    """
     return _read(spark, folder, parse_warc, WARC_RECORDS)
 
 
@@ -229,7 +244,10 @@ def _warc_record(row: dict) -> bytes:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write one gzip-compressed WARC file for each task, led by a record that describes it."""
+    """Write one gzip-compressed WARC file for each task, led by a record that describes it.
+
+    Reports of damaged files are left out.
+    """
 
     def rendered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fields = b"software: tillroll\r\nformat: WARC File Format 1.1\r\n"
@@ -248,5 +266,5 @@ def write_warc(records: DataFrame, folder: str) -> None:
             yield pd.DataFrame({"record": [_warc_record(row) for row in batch.to_dict("records")]})
 
     # A record ends in two line breaks, which is what the writer puts after each row.
-    lines = records.mapInPandas(rendered, "record binary").select(F.col("record").cast("string"))
+    lines = records.where(F.col("type") != DAMAGED).mapInPandas(rendered, "record binary").select(F.col("record").cast("string"))
     lines.write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
