@@ -277,3 +277,24 @@ def test_jdbc_append_twice_and_query(spark):
     back = jdbc.jdbc_read(spark, url, "R7", partition_column='"column1"', lower_bound="1", upper_bound="3", num_partitions=3)
     assert sorted((r.column1, r.column2) for r in back.collect()) == sorted([(1, "A"), (2, "B"), (3, None)] * 2)
     assert jdbc.jdbc_query(spark, url, 'SELECT * FROM R7 WHERE "column1" >= 2').count() == 4
+
+
+def test_a_batch_sent_twice_is_added_once(spark, monkeypatch):
+    from tillroll.sources import jdbc
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    rows = spark.createDataFrame([(1, "A"), (1, "A"), (2, None)], "n int, name string")
+    real = jdbc._execute
+
+    def after_a_repeated_task(spark, options, statements):
+        # What a task does that Spark repeats after its rows were committed.
+        again = 'INSERT INTO R_STAGING SELECT * FROM R_STAGING WHERE "n" = 1'
+        real(spark, options, [(again, [])])
+        real(spark, options, statements)
+
+    monkeypatch.setattr(jdbc, "_execute", after_a_repeated_task)
+    assert jdbc.append_batch(rows, url, "R", "one")
+    assert not jdbc.append_batch(rows, url, "R", "one")
+    stored = jdbc.jdbc_read(spark, url, "R")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert jdbc.append_batch(rows, url, "R", "it's two") and stored.count() == 6

@@ -265,9 +265,14 @@ def jdbc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     url = _embedded_database_url()
     totals = daily_venue_totals(read_table(spark, tables_dir, "invoice_detail")).checkpoint(eager=True)
-    for _ in range(2):
-        jdbc.jdbc_append(totals, url, "DAILY_ROLLUP")
-    return jdbc.jdbc_read(spark, url, "DAILY_ROLLUP").select(*ROLLUP_COLUMNS)
+    for run in ("first", "second"):
+        jdbc.append_batch(totals, url, "DAILY_ROLLUP", run)
+    first, last = totals.agg(F.min(F.to_date("datetime_created")), F.max(F.to_date("datetime_created"))).first()
+    if first is None or first == last:
+        return jdbc.jdbc_read(spark, url, "DAILY_ROLLUP").select(*ROLLUP_COLUMNS)
+    by_day = '(SELECT r.*, DATE(r."datetime_created") AS "day" FROM DAILY_ROLLUP r) by_day'
+    stored = jdbc.jdbc_read(spark, url, by_day, partition_column='"day"', lower_bound=first, upper_bound=last)
+    return stored.select(*ROLLUP_COLUMNS)
 
 
 def jdbc_query(spark: SparkSession, tables_dir: str) -> DataFrame:
