@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import validate
+from tillroll.operators import recovery, validate
 from tillroll.operators.rollup import daily_venue_totals
 from tillroll.operators.timeline import time_range
 from tillroll.plans.store import LOAD, InvoiceStore
@@ -216,6 +216,23 @@ def run_backlog(
     return results
 
 
+def recover_quarantined(store: InvoiceStore, area: LandingArea, venues: DataFrame) -> DataFrame:
+    """Load the store's quarantined lines whose failing fields can be repaired; the rest stay.
+
+    Returns every line that was in quarantine as :func:`tillroll.operators.recovery.recover_rejects`
+    does. ``area`` gives the headers of the files; lines of files it no longer has stay in
+    quarantine. Recovered lines leave it, so a second call loads nothing again.
+    """
+    store.settle_open_batches()
+    waiting = store.quarantine()
+    layouts = csv_lines.file_layouts(area).dropDuplicates(["path"])
+    lines = csv_lines.csv_scan_lines(csv_lines.split_fields(waiting.drop("reason").join(layouts, "path")))
+    checked = recovery.recover_rejects(validate.typed_rows(lines), venues).checkpoint()
+    loaded = validate.staged_rows(checked.where(F.col("reason").isNull()))
+    store.load_recovered(loaded.join(waiting, ["path", "line_no"]))
+    return checked
+
+
 def run_original_mode(store: InvoiceStore, files: DataFrame, lines: DataFrame) -> tuple[BatchResult, DataFrame]:
     """The original run: every eligible file, invalid rows quarantined, range rollup appended.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import corrections, reports, rollup, timeline
+from tillroll.operators import amounts, corrections, forecast, reports, rollup, timeline
 from tillroll.sources.tables import read_table
 
 # Fixed bounds of the detail range selection (zone-free, both inclusive).
@@ -216,3 +216,13 @@ def restated_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_table(spark, tables_dir, "file_ledger")
     reported_at = dt.datetime(2025, 3, 3, 12)
     return corrections.restated_totals(_detail(spark, tables_dir), ledger, dt.date(2025, 2, 1), reported_at)
+
+
+def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices far above their venue's usual amount."""
+    return amounts.suspect_amounts(_detail(spark, tables_dir))
+
+
+def venue_week_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected totals of the week from 17 March 2025 on, beside what was invoiced."""
+    return forecast.venue_week_forecast(_detail(spark, tables_dir), dt.date(2025, 3, 17))

@@ -48,7 +48,11 @@ BOUNDS_TABLE = "batch_bounds"
 LOG_TABLE = "batch_log"
 
 # Entries of the batch log.
-LOAD, REMOVE, REPLACE, DONE = "load", "remove", "replace", "done"
+LOAD, REMOVE, REPLACE, RECOVER, DONE = "load", "remove", "replace", "recover", "done"
+# Quarantine rows with this reason say that the line was loaded after all. They and the loaded
+# rows carry the line's batch id followed by this mark and the id of the recovery.
+RECOVERED = "recovered"
+RECOVERY_MARK = "+recovered-"
 
 DETAIL_COLUMNS = ["venue_id", "invoice_id", "datetime_created", "amount", "batch_id"]
 ROLLUP_COLUMNS = ["venue_id", "datetime_created", "amount"]
@@ -140,7 +144,10 @@ class InvoiceStore:
         return self.location or self.spark.catalog.getDatabase(self.database).locationUri
 
     def quarantine(self) -> DataFrame:
-        return self._read(QUARANTINE_TABLE)
+        """Rejected lines that were not recovered since."""
+        stored = self._read(QUARANTINE_TABLE)
+        recovered = stored.where(F.col("reason") == RECOVERED).select("path", "line_no", "text")
+        return stored.where(F.col("reason") != RECOVERED).join(recovered, ["path", "line_no", "text"], "left_anti").select(stored.columns)
 
     # -- writes ------------------------------------------------------------
 
@@ -281,9 +288,35 @@ class InvoiceStore:
         self.log_done(run_id, batch_id)
         return days
 
+    def load_recovered(self, rows: DataFrame) -> int:
+        """Load quarantined lines that turned out to be valid, and take them out of quarantine.
+
+        ``rows`` holds the quarantined ``path``, ``line_no``, ``text`` and ``batch_id`` with the
+        detail values. Removing that batch removes these rows too. What an interrupted call
+        wrote is taken back by :meth:`settle_open_batches`. Returns the number of rows loaded.
+        """
+        rows = rows.checkpoint()
+        days = [r.day for r in rows.select(day_of("datetime_created").alias("day")).distinct().collect()]
+        if not days:
+            return 0
+        run_id = self.log_start(None, RECOVER)
+        marked = rows.withColumn("batch_id", F.concat("batch_id", F.lit(RECOVERY_MARK + run_id)))
+        self._insert(marked.withColumn("reason", F.lit(RECOVERED)), QUARANTINE_TABLE, overwrite=False)
+        self.append_detail(marked)
+        self.replace_rollup_days(days)
+        self.log_done(run_id, None)
+        return rows.count()
+
+    def _remove_batches(self, batches: str) -> list:
+        """Remove the detail rows and quarantined lines of the batches that a predicate selects."""
+        days = self.delete_detail(batches)
+        listed = self._read(QUARANTINE_TABLE).where(batches).select("batch_id").distinct().collect()
+        self._drop_partitions(QUARANTINE_TABLE, [f"batch_id = '{_quote(row.batch_id)}'" for row in listed])
+        return days
+
     def _remove_batch(self, batch_id: str) -> list:
-        days = self.delete_detail(f"batch_id = '{_quote(batch_id)}'")
-        self._drop_partitions(QUARANTINE_TABLE, [f"batch_id = '{_quote(batch_id)}'"])
+        quoted = _quote(batch_id)
+        days = self._remove_batches(f"batch_id = '{quoted}' OR startswith(batch_id, '{quoted}{RECOVERY_MARK}')")
         recorded = self._ledger_entries().where(F.col("batch_id").eqNullSafe(batch_id)).checkpoint(eager=True)
         if recorded.limit(1).count():
             self._insert(recorded.withColumn("entries", -F.col("entries")), LEDGER_TABLE, overwrite=False)
@@ -309,12 +342,17 @@ class InvoiceStore:
         """Clear up after interrupted runs; returns the batches whose removal was completed.
 
         Replaced days are put in place again. A load that never reached the ledger is taken
-        back, so its files are pending again with whatever arrived since. The store has one writer at a time: call this only
-        when no other run is at work.
+        back, so its files are pending again with whatever arrived since; so is an unfinished
+        recovery of quarantined lines. The store has one writer at a time: call this only when
+        no other run is at work.
         """
         self._finish_replacements()
         open_runs = self._open_runs().where(F.col("action") != REPLACE).collect()
         for run in open_runs:
+            if run.action == RECOVER:
+                self._remove_batches(f"endswith(batch_id, '{RECOVERY_MARK}{run.run_id}')")
+                self.log_done(run.run_id, None)
+                continue
             committed = self.ledger().where(F.col("batch_id") == run.batch_id).limit(1).count()
             if run.action == REMOVE or not committed:
                 self._remove_batch(run.batch_id)

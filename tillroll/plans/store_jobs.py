@@ -20,6 +20,7 @@ from tillroll.plans import batch
 from tillroll.plans.landing_jobs import PENDING_STAGED_SQL, landing_area, pending_typed
 from tillroll.plans.store import DETAIL_COLUMNS, ROLLUP_COLUMNS, InvoiceStore
 from tillroll.session import new_work_area
+from tillroll.sources import csv_lines
 from tillroll.sources.tables import read_table
 
 STAGED_SCHEMA = (
@@ -355,3 +356,23 @@ def repair_venue_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail table with venue codes as the directory has them, and a rollup of those rows."""
     detail, venues = (read_table(spark, tables_dir, name) for name in ("invoice_detail", "venues"))
     return _with_rollup(spark, corrections.repair_venue_codes(detail, venues), "repair")
+
+
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected landing line, with its values if it could be repaired and loaded."""
+    area = landing_area(spark, tables_dir, with_ledger=False)
+    typed = validate.typed_rows(csv_lines.csv_scan(area))
+    store = InvoiceStore(spark, f"tillroll_{uuid.uuid4().hex[:12]}", new_work_area(spark, "recover")).create_tables()
+    rejects = typed.where(F.col("reason").isNotNull()).select("path", "line_no", "text", "reason")
+    store.write_quarantine(rejects, "delivered")
+    checked = batch.recover_quarantined(store, area, read_table(spark, tables_dir, "venues"))
+    recovered = F.col("reason").isNull()
+    amount = F.when(F.col("amount_status") == "ok", F.col("amount_value")).otherwise(F.lit(0.0))
+    values = {"venue_id": F.col("venue_id"), "invoice_id": F.col("invoice_id"), "datetime_created": F.col("ts"), "amount": amount}
+    return checked.select(
+        "file_id",
+        "line_no",
+        F.col("first_reason").alias("reason"),
+        recovered.alias("recovered"),
+        *[F.when(recovered, value).alias(name) for name, value in values.items()],
+    )
