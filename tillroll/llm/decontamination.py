@@ -41,12 +41,22 @@ def _run_hashes(codes: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either end of a passage."""
+    return not any(0 < edge < len(text) and text[edge - 1].isalnum() and text[edge].isalnum() for edge in (start, end))
+
+
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items and an index of their character runs."""
+    """Benchmark items and an index of their character runs.
+
+    Items shorter than a run are kept in ``tiny``, by their text.
+    """
 
     ids: list[int]
     texts: list[np.ndarray]
+    tiny: dict[bytes, list[int]]
+    exact: np.ndarray
     edits: np.ndarray
     least_runs: np.ndarray
     hashes: np.ndarray
@@ -56,24 +66,41 @@ class Items:
     filter: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]], edit_share: float) -> Items:
-        texts = [_characters(text) for _, text in rows]
-        edits = np.array([int(len(text) * edit_share) for text in texts], np.int64)
+    def of(cls, rows: list[tuple[int, str]], edit_share: float, exact_below: int) -> Items:
+        every_text = [(number, _characters(text.strip())) for number, text in rows]
+        tiny: dict[bytes, list[int]] = {}
+        for number, text in every_text:
+            if 0 < len(text) < RUN:
+                tiny.setdefault(text.tobytes(), []).append(number)
+        ids, texts = [], []
+        for number, text in every_text:
+            if len(text) >= RUN:
+                ids.append(number)
+                texts.append(text)
+        exact = np.array([len(text) < exact_below for text in texts], bool)
+        edits = np.array([0 if alone else int(len(text) * edit_share) for text, alone in zip(texts, exact)], np.int64)
         least = np.array([len(text) for text in texts], np.int64) + 1 - RUN * (edits + 1)
         hashes = [_run_hashes(text) for text in texts]
-        every = np.concatenate(hashes)
+        every = np.concatenate([np.empty(0, np.uint64), *hashes])
         order = np.argsort(every, kind="stable")
-        item = np.repeat(np.arange(len(texts)), [len(h) for h in hashes])[order]
-        place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        lengths = np.array([len(h) for h in hashes], np.int64)
+        item = np.repeat(np.arange(len(texts)), lengths)[order]
+        place = (np.arange(len(every)) - np.repeat(np.cumsum(lengths) - lengths, lengths))[order]
         known, first = np.unique(every[order], return_index=True)
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[known >> np.uint64(64 - FILTER_BITS)] = True
         first = np.append(first, len(every))
-        return cls([i for i, _ in rows], texts, edits, np.maximum(least, 1), known, first, item, place, seen)
+        return cls(ids, texts, tiny, exact, edits, np.maximum(least, 1), known, first, item, place, seen)
 
     def in_text(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Item id, start, end and edits of each passage; at each item's places that don't overlap."""
-        codes = _characters(text or "")
+        text = text or ""
+        codes = _characters(text)
+        if len(self.tiny) and len(stripped := text.strip()) < RUN:
+            start = text.find(stripped)
+            return [(number, start, start + len(stripped), 0) for number in self.tiny.get(_characters(stripped).tobytes(), [])]
+        if not self.texts:
+            return []
         hashes = _run_hashes(codes)
         at = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         entry = np.searchsorted(self.hashes, hashes[at])
@@ -92,6 +119,8 @@ class Items:
         for number, low in bands[:, counts >= self.least_runs[bands[0]]].T.tolist():
             wide = 2 * int(self.edits[number]) + 1
             match = self._aligned(codes, number, low * wide, (low + 2) * wide - 1)
+            if match and self.exact[number] and not _whole_words(text, match[0], match[1]):
+                continue
             if match and all(match[0] >= end or match[1] <= start for start, end, _ in found.get(number, [])):
                 found.setdefault(number, []).append(match)
         return [(self.ids[number], *match) for number, matches in found.items() for match in sorted(matches)]
@@ -128,10 +157,10 @@ class Items:
         return int(starts[end]), min(len(codes), low + len(item) + end), int(costs[end])
 
 
-def _blocks(benchmark: DataFrame, least_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     rows, held = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
-        if row[1] and len(row[1]) >= least_chars:
+        if row[1] and row[1].strip():
             rows.append((row[0], row[1]))
             held += len(row[1])
             if held >= BLOCK_CHARS:
@@ -153,19 +182,24 @@ def _search(spark: SparkSession, items: Items, text: Column) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, least_chars: int = 40
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, exact_below: int = 40
 ) -> DataFrame:
     """``docs`` with the array column ``leaks``: benchmark passages as ``item_id``, ``start``, ``end``, ``edits``.
 
     An item (``item_id``, ``text``) is found where a passage equals its whole text but for
-    ``edit_share`` of its characters; the case of ASCII letters is ignored. Starts and ends
-    count characters. Items shorter than ``least_chars`` say too little and are passed over.
-    Null and empty texts have no leaks, and an empty benchmark finds none. A column already
-    named ``leaks`` is replaced.
-
-    Items are looked for in blocks of bounded size, each in one pass over the texts.
+    ``edit_share`` of its characters; the case of ASCII letters and white space around the item
+    are ignored. Starts and ends count characters. Items shorter than ``exact_below``
+    characters must occur unchanged and as whole words, those under ten only as a whole text:
+    inside other texts they prove nothing. Null and empty texts have no leaks, and an empty
+    benchmark finds none. A column already named ``leaks`` is replaced.
+
+    Items are looked for in blocks of bounded size, each in one pass over the texts. Passes
+    are stored one by one, so that no more than a block is held in memory.
     """
-    found = [F.array().cast(LEAK)]
-    for rows in _blocks(benchmark, least_chars):
-        found.append(_search(docs.sparkSession, Items.of(rows, edit_share), F.col("text")))
-    return docs.withColumn("leaks", F.concat(*found))
+    docs = docs.withColumn("leaks", F.array().cast(LEAK))
+    for number, rows in enumerate(_blocks(benchmark)):
+        if number:
+            docs = docs.checkpoint()
+        found = _search(docs.sparkSession, Items.of(rows, edit_share, exact_below), F.col("text"))
+        docs = docs.withColumn("leaks", F.concat("leaks", found))
+    return docs
