@@ -73,7 +73,8 @@ def remove_site_lines(docs: DataFrame, min_sites: int = 10, most_share: float =
         ).alias("line", "before", "after"),
     ).where("line is not null")
     widespread = widespread_lines(lines.select("line", "site"), min_sites)
-    found = lines.drop("site").join(widespread, "line").distinct().checkpoint()
+    # Dealt by text: a line that most texts have would otherwise end in one task.
+    found = lines.drop("site").join(widespread, "line").repartition("text_key").distinct().checkpoint()
     copied = copied_lines(found, min_sites).withColumn("copied", F.col("line"))
     affected = (
         found.join(copied, "line", "left")
