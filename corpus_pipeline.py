@@ -35,7 +35,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that many sources repeat."""
+    """Documents without the lines that many sources repeat; ``n_chars`` follows the text, null without one."""
     cleaned = _put_back(site_lines.remove_site_lines(_set_apart(docs)), docs)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
