@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 
 from landing_rows import FILES, LINES
@@ -93,3 +94,18 @@ def test_running_totals_across_restart(spark, scratch_dir):
         ("v2", "2021-01-02T00:00:00", 7.0),
         ("v3", "2021-01-04T00:00:00", 3.0),
     ]
+
+
+def test_running_totals_of_a_long_file(spark, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "totals")
+    ledger = spark.createDataFrame([], "batch_id string, path string, size_bytes bigint, modified_at timestamp_ntz, processed_at timestamp_ntz")
+    # Made-up invoices of 100 venues on two days.
+    lines = [HEADER, *(f"v{i % 100},I{i:030d},2021-01-0{1 + i % 2} 09:00:00,1.5" for i in range(40_000))]
+    _write(landing, {"t1/invoices_20210101.csv": lines}, dt.datetime(2021, 1, 2))
+    began = time.monotonic()
+    ingest.start_running_totals(spark, landing, ledger, table, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    # Seconds when each line is read once, minutes if the whole file is taken again for each line.
+    assert time.monotonic() - began < 60
+    totals = spark.read.schema(ingest.TOTALS_SCHEMA).parquet(table)
+    assert totals.count() == 100 and {r.amount for r in totals.collect()} == {600.0}
+    assert all(len([f for f in os.listdir(f"{table}/day=2021-01-0{day}") if f.endswith(".parquet")]) == 1 for day in (1, 2))

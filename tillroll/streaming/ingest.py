@@ -126,8 +126,10 @@ def merge_totals(table_path: str):
             "left_anti",
         )
         merged = kept.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
+        # Dealt by day, a day's rows go to one file, not to one of every task.
         (
-            merged.write.mode("overwrite")
+            merged.repartition("day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(table_path)
