@@ -228,6 +228,42 @@ def test_retried_batch_writes_nothing_twice(spark):
     assert backlog.detail().count() == 4 and backlog.ledger().count() == 2
 
 
+def test_batches_written_together_equal_single_ones(spark):
+    bad_line = "v1,X,not a time,1"
+    deliveries = [(f"/landing/t/invoices_2021010{i}.csv", [*BATCH_1, f"v{i},X{i},2021-01-0{i} 10:00:00,{i}"]) for i in range(1, 5)]
+    deliveries += [("/landing/t/invoices_20210105.csv", [HEADER, bad_line]), ("/landing/t/invoices_20210106.csv", [])]
+    landing = _landing(spark, deliveries)
+    single, joint = _store(spark), _store(spark)
+    wanted = batch.run_backlog(single, *landing, retry=1, on_error=batch.QUARANTINE)
+    results = batch.run_backlog(joint, *landing, retry=1, together=100, on_error=batch.QUARANTINE)
+    shown = [[(r.batch_id, r.days, r.staged_rows, r.rejected_rows, r.bounds) for r in found] for found in (wanted, results)]
+    assert shown[0] == shown[1] and len(results) == 7
+    for name in ("detail", "rollup", "quarantine"):
+        assert sorted(map(str, getattr(joint, name)().collect())) == sorted(map(str, getattr(single, name)().collect()))
+    assert joint.ledger().select("path", "batch_id").distinct().count() == joint.ledger().count() == 6
+    # The last four batches left one file a day, not one each; each can still be backed out.
+    files = {r.day.day: r["count"] for r in joint.file_sizes().count().collect()}
+    assert max(files.values()) <= 3 and joint.bounds().count() == 6
+    joint.delete_batch(results[3].batch_id)
+    assert joint.ledger().count() == 5 and joint.detail().count() == 9
+    _assert_consistent(joint)
+
+
+def test_batches_written_together_are_taken_back_after_a_stop(spark, monkeypatch):
+    store = _store(spark)
+    landing = _landing(spark, [("/landing/t/invoices_20210101.csv", BATCH_1), ("/landing/t/invoices_20210102.csv", BATCH_2)])
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "record_files", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            batch.run_backlog(store, *landing, together=2)
+    assert store.detail().count() == 4
+    store.settle_open_batches()
+    assert store.detail().count() == 0
+    batch.run_backlog(store, *landing, together=2)
+    assert _rollup(store) == [("v1", "2021-01-01", 35.0), ("v1", "2021-01-02", 7.0)]
+    _assert_consistent(store)
+
+
 def test_strict_mode_fails_before_any_write(spark):
     store = _store(spark)
     files, lines = _landing(spark, [("/landing/t/invoices_20210101.csv", BATCH_1 + ["v1,X,not a time,1"])])
