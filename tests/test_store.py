@@ -203,6 +203,24 @@ def test_interrupted_delete_is_repaired_by_a_rerun(spark, monkeypatch, number):
     _assert_consistent(store)
 
 
+def test_a_delete_writes_days_as_they_lie(spark, monkeypatch):
+    store = _store(spark)
+    batch.run_pending(store, *_landing(spark, [("/landing/t/invoices_20210101.csv", [*BATCH_1, *BATCH_2[1:]])]))
+    real, written = store._insert, {}
+
+    def insert(df, table, overwrite, dealt=False):
+        written[table] = dealt
+        real(df, table, overwrite, dealt)
+
+    monkeypatch.setattr(store, "_insert", insert)
+    store.delete_detail("invoice_id = 'A'")
+    # The rows already lie by day, so they are not dealt out again.
+    assert written["invoice_table"]
+    assert sorted(r.invoice_id for r in store.detail().collect()) == ["B", "C", "D"]
+    assert {r.day.day: r["count"] for r in store.file_sizes().count().collect()} == {1: 1, 2: 1}
+    _assert_consistent(store)
+
+
 def test_delete_of_all_untimed_rows_and_of_whole_days(spark):
     store = _store(spark)
     day = dt.datetime(2021, 1, 1, 9)
