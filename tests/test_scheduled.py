@@ -10,6 +10,7 @@ import pytest
 from tillroll.plans import batch, scheduled
 from tillroll.plans.store import InvoiceStore
 from tillroll.sources import folders
+from tillroll.sources.landing import read_landing_folder
 
 HEADER = "venue_id,invoice_id,datetime_created,total\n"
 
@@ -51,6 +52,19 @@ def test_runs_load_new_files_and_archive_them(store, scratch_dir):
     assert sorted((r.files, r.staged_rows, r.rejected_rows) for r in store.bounds().collect()) == [(1, 1, 0), (2, 1, 1)]
 
 
+def test_only_pending_files_are_read(store, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    deliver(scratch_dir, "t/invoices_20250301.csv", HEADER + "a,1,2025-03-01 10:00:00,5\n", 1_000)
+    scheduled.run_folder(store, landing)
+    deliver(scratch_dir, "t/invoices_20250302.csv", HEADER + "a,2,2025-03-01 12:00:00,2\n", 2_000)
+    area = read_landing_folder(store.spark, landing, store.ledger())
+    assert [(r.line_no, r.text[:3]) for r in area.lines.orderBy("line_no").collect()] == [(1, "ven"), (2, "a,2")]
+    assert area.files.count() == 2
+    # A loaded file that is not archived stays, and counts as left.
+    assert scheduled.run_folder(store, landing).files_left == 2
+    assert read_landing_folder(store.spark, landing, store.ledger()).lines.isEmpty()
+
+
 @pytest.mark.parametrize("step", batch.STEPS)
 def test_a_stopped_run_is_made_good(store, scratch_dir, step):
     landing, archive = f"{scratch_dir}/landing", f"{scratch_dir}/archive"

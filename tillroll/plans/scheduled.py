@@ -75,14 +75,13 @@ def run_folder(
     spark = store.spark
     with folders.sole_user(spark, store.folder()):
         store.settle_open_batches()
-        area = read_landing_folder(spark, landing)
-        area = LandingArea(files=area.files, lines=area.lines, ledger=store.ledger())
+        area = read_landing_folder(spark, landing, store.ledger())
         files = area.pending
         if most_files is not None:
             files = files.orderBy("modified_at", "path").limit(most_files)
         result = batch.run_batch(store, area, files=files, **{"on_error": batch.QUARANTINE, **options})
         moved = archive_consumed(store, landing, archive, area) if archive else 0
-        left = len(folders.list_files(spark, landing))
+        left = folders.count_files(spark, landing)
     earliest, latest = result.bounds or (None, None)
     return RunSummary(
         result.batch_id, len(result.files), result.staged_rows, result.rejected_rows, len(result.days), earliest, latest, moved, left
