@@ -77,6 +77,27 @@ def test_a_stopped_run_is_made_good(store, scratch_dir, step):
     assert totals(store) == {("a", 1): 7.0} and store.detail().count() == 2
 
 
+def processes_time(spark) -> int:
+    """Time used by processes that Spark's driver started, in clock ticks."""
+    with open(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/stat") as stat:
+        fields = stat.read().rsplit(")", 1)[1].split()
+    return int(fields[13]) + int(fields[14])
+
+
+def test_listing_and_moving_many_files(spark, scratch_dir):
+    for number in range(300):
+        deliver(scratch_dir, f"t{number % 3}/deep/{number}.csv", "x" * (number % 2), 1_000)
+    before = processes_time(spark)
+    listed = folders.list_files(spark, f"{scratch_dir}/landing")
+    # No process is started for each file.
+    assert processes_time(spark) - before < 10
+    assert len({path for path, *_ in listed}) == 300 and sum(size for _, size, _ in listed) == 150
+    assert folders.list_files(spark, f"{scratch_dir}/landing/t1/deep/1.csv") == [("", 1, listed[0][2])]
+    source, target = f"{scratch_dir}/landing/t0/deep", f"{scratch_dir}/moved/a.csv"
+    folders.move_files(spark, [(f"{source}/0.csv", target), (f"{source}/3.csv", target)])
+    assert sorted((path, size) for path, size, _ in folders.list_files(spark, f"{scratch_dir}/moved")) == [("/a.csv", 0), ("/a.csv.2", 1)]
+
+
 def test_a_second_writer_is_kept_out(store, scratch_dir):
     with folders.sole_user(store.spark, store.folder()):
         with pytest.raises(folders.FolderInUse):

@@ -50,13 +50,13 @@ def archive_consumed(store: InvoiceStore, landing: str, archive: str, listed: La
     area = LandingArea(files=area.files, lines=area.lines, ledger=store.ledger())
     moves = archive_plan(area, pending=area.manifest.limit(0)).where("archived").join(area.files.drop("path"), "file_id")
     unchanged = {(path, size, modified) for path, size, modified in folders.list_files(spark, landing)}
-    moved = 0
+    wanted = []
     for move in moves.collect():
         inside = move.path.removeprefix("/landing")
         if (inside, move.size_bytes, move.modified_at) in unchanged:
-            folders.move_file(spark, landing.rstrip("/") + inside, archive.rstrip("/") + move.new_path.removeprefix("/archive"))
-            moved += 1
-    return moved
+            wanted.append((landing.rstrip("/") + inside, archive.rstrip("/") + move.new_path.removeprefix("/archive")))
+    folders.move_files(spark, wanted)
+    return len(wanted)
 
 
 def run_folder(
