@@ -50,6 +50,17 @@ def test_dirty_values(spark):
     assert 7 not in filled and filled[3] == (0.0, True) and filled[2] == (10.5, False)
 
 
+def test_lines_are_typed_once_where_they_are_read(spark):
+    a = area(spark, {"/landing/t/invoices_20210101.csv": DIRTY})
+    plan = validate.typed_rows(csv_lines.csv_scan(a))._jdf.queryExecution().executedPlan().toString()
+    generator = next(line for line in plan.splitlines() if "Generate inline" in line)
+    # The pattern of a time is matched before, where its result is shared.
+    assert "RLIKE" not in generator and "RLIKE" in plan
+    # Lines find their file's header without being dealt out by file.
+    line_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "BroadcastHashJoin" in line_join
+
+
 def test_laws_on_tables(spark, odd):
     # Valid plus rejected lines equal the data lines; report and rows agree.
     summary = landing_jobs.reject_summary(spark, odd)
